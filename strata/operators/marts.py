@@ -43,6 +43,11 @@ def latest_order_date(rows: DataFrame, date_col: str = "order_date",
             .agg(F.max(date_col).alias("as_of")))
 
 
+def as_date(value) -> dt.date:
+    """A date given as ``datetime.date`` or ISO text."""
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
 def window_start(as_of: Column, months: int) -> Column:
     return F.add_months(as_of, -months)
 
@@ -61,9 +66,7 @@ def with_as_of(rows: DataFrame, as_of=None, date_col: str = "order_date",
     its single row.
     """
     if as_of is not None:
-        if isinstance(as_of, str):
-            as_of = dt.date.fromisoformat(as_of)
-        return rows.withColumn("as_of", F.lit(as_of))
+        return rows.withColumn("as_of", F.lit(as_date(as_of)))
     latest = latest_order_date(rows, date_col, customer_col)
     return rows.crossJoin(F.broadcast(latest))
 

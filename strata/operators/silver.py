@@ -72,3 +72,19 @@ def silver_rows(good_lines: DataFrame, pattern: str = V.DATE_PATTERN,
     typed = typed_lines(good_lines, pattern, amount_type).distinct()
     business = typed.columns
     return sales_features(typed).withColumn("nk", content_key(business))
+
+
+def mart_lines(valid: DataFrame, pattern: str = V.DATE_PATTERN) -> DataFrame:
+    """Valid lines with parsed dates and the silver names the marts use (repeats kept)."""
+    return valid.select(
+        "order_id", "customer_id", "customer_name", F.col("segment").alias("customer_segment"),
+        "country", "city", F.col("ship_mode").alias("shipment_mode"),
+        V.parse_date("order_date", pattern).alias("order_date"),
+        V.parse_date("ship_date", pattern).alias("shipment_date"))
+
+
+def with_order_day_parts(df: DataFrame, date_col: str = "order_date") -> DataFrame:
+    """Integer ``order_year``, ``order_month``, ``order_day`` of a date column."""
+    d = F.col(date_col)
+    return df.withColumns({"order_year": F.year(d), "order_month": F.month(d),
+                           "order_day": F.dayofmonth(d)})
