@@ -62,13 +62,13 @@ def with_as_of(rows: DataFrame, as_of=None, date_col: str = "order_date",
     """Attach the as-of date as column ``as_of``.
 
     A given date becomes a literal that Catalyst folds into the window bounds. Otherwise the
-    latest order date is computed by a global aggregate and attached through a broadcast of
-    its single row.
+    latest order date is a scalar subquery: a global aggregate whose single value every task
+    reads, with no join.
     """
     if as_of is not None:
         return rows.withColumn("as_of", F.lit(as_date(as_of)))
     latest = latest_order_date(rows, date_col, customer_col)
-    return rows.crossJoin(F.broadcast(latest))
+    return rows.withColumn("as_of", latest.scalar())
 
 
 def customer_dimension(rows: DataFrame, name_col: str = "customer_name",

@@ -77,8 +77,7 @@ def trailing_window_bounds(spark: SparkSession, tables_dir: str, as_of=None,
     per_order = base.groupBy("order_id").agg(*flags)
     totals = per_order.agg(*[F.coalesce(F.sum(f"w{m}"), F.lit(0)).alias(f"w{m}") for m in months])
     if as_of is None:
-        totals = totals.crossJoin(F.broadcast(M.latest_order_date(lines)))
-        as_of_col = F.col("as_of")
+        as_of_col = M.latest_order_date(lines).scalar()
     else:
         as_of_col = F.lit(M.as_date(as_of))
     rows = [F.struct(F.lit(m).alias("months"), M.window_start(as_of_col, m).alias("window_start"),
