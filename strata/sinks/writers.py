@@ -4,13 +4,35 @@ Rows are spread with a ``rebalance`` on the partition columns before the write:
 execution on, Spark splits a partition value holding a large share of the rows over several
 tasks and merges small ones, so each day directory gets few files and a hot day does not
 funnel through one task.
+
+While writing, the smallest partition adaptive execution may merge into is lowered to one
+byte. Large writes are unaffected (they still merge towards the advisory size), but a small
+batch spread over many days is written by all cores instead of one task opening every day's
+file in turn.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import contextlib
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+MIN_COALESCED_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+@contextlib.contextmanager
+def _spread_small_writes(spark: SparkSession):
+    old = spark.conf.get(MIN_COALESCED_SIZE, None)
+    spark.conf.set(MIN_COALESCED_SIZE, "1")
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(MIN_COALESCED_SIZE)
+        else:
+            spark.conf.set(MIN_COALESCED_SIZE, old)
+
 ORDER_DAY_PARTITIONS = ("order_year", "order_month", "order_day")
 
 
@@ -33,7 +55,8 @@ def write_partitioned(df: DataFrame, path: str, mode: str,
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with _spread_small_writes(df.sparkSession):
+        writer.parquet(path)
     return int(obs.get.get("rows", 0) or 0)
 
 
