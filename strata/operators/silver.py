@@ -68,7 +68,10 @@ def sales_features(typed: DataFrame, order_col: str = "order_date",
 
 def silver_rows(good_lines: DataFrame, pattern: str = V.DATE_PATTERN,
                 amount_type: str = V.AMOUNT_TYPE) -> DataFrame:
-    """Distinct typed good lines with features and the silver key ``nk``."""
+    """Distinct typed good lines with features and the silver key ``nk``.
+
+    ``good_lines`` may repeat: the single distinct on the typed values removes repeats too.
+    """
     typed = typed_lines(good_lines, pattern, amount_type).distinct()
     business = typed.columns
     return sales_features(typed).withColumn("nk", content_key(business))

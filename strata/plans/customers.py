@@ -111,6 +111,17 @@ CUSTOMER_ORDER_METRICS_FIXED_ASOF_SQL = (
     f"FROM ({S.MART_LINES}) m WHERE customer_id IS NOT NULL GROUP BY customer_id")
 
 
+def customer_order_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders per customer in the trailing 1, 6 and 12 months up to the latest order
+    date of any known customer, and over all time."""
+    return M.customer_order_counts(_mart_lines(spark, tables_dir))
+
+
+CUSTOMER_ORDER_METRICS_SQL = (
+    f"SELECT customer_id, {_order_counts_sql('a.as_of')} FROM ({S.MART_LINES}) m, "
+    f"({LATEST_ORDER_DATE_SQL}) a WHERE customer_id IS NOT NULL GROUP BY customer_id")
+
+
 def customer_daily_metrics(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Sales-row counts per customer, city and order day within the trailing windows."""
     lines = _mart_lines(spark, tables_dir)

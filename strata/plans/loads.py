@@ -17,7 +17,7 @@ from strata.functions.calendar import date_partition_columns
 from strata.functions.keys import content_key
 from strata.operators import marts as M
 from strata.operators.content import as_content, business_columns
-from strata.operators.quality import bad_contents, good_contents
+from strata.operators.quality import bad_contents, valid_lines
 from strata.operators.schema import evolved_schema, normalized_header
 from strata.operators.silver import silver_rows
 from strata.plans import sql_common as S
@@ -149,7 +149,7 @@ def write_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, files = _inputs(spark, tables_dir)
     stored = None
     for run in run_ids(files):
-        batch = silver_rows(good_contents(lines_of_run(lines, files, run)))
+        batch = silver_rows(valid_lines(as_content(lines_of_run(lines, files, run))))
         schema = evolved_schema(stored, batch.schema)
         rows = append_new(spark, batch, path, schema, stored, partition_by=())
         if rows:
@@ -164,7 +164,7 @@ def write_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver(spark, tables_dir) -> DataFrame:
-    return silver_rows(good_contents(read_table(spark, tables_dir, "order_lines")))
+    return silver_rows(valid_lines(as_content(read_table(spark, tables_dir, "order_lines"))))
 
 
 def gold_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ JOBS = [
     (customers.trailing_window_bounds, customers.TRAILING_WINDOW_BOUNDS_SQL),
     (customers.customer_order_metrics_fixed_asof, customers.CUSTOMER_ORDER_METRICS_FIXED_ASOF_SQL),
     (customers.customer_daily_metrics, customers.CUSTOMER_DAILY_METRICS_SQL),
+    (customers.customer_order_metrics, customers.CUSTOMER_ORDER_METRICS_SQL),
     (customers.customer_segment_history, customers.CUSTOMER_SEGMENT_HISTORY_SQL),
     (sales.monthly_sales_totals, sales.MONTHLY_SALES_TOTALS_SQL),
     (sales.monthly_orders_by_segment, sales.MONTHLY_ORDERS_BY_SEGMENT_SQL),
