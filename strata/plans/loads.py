@@ -167,15 +167,28 @@ def _silver(spark, tables_dir) -> DataFrame:
     return silver_rows(valid_lines(as_content(read_table(spark, tables_dir, "order_lines"))))
 
 
+SALES_PARTITIONS = ("order_year", "order_month", "order_day")
+
+
+def load_gold_sales(spark: SparkSession, silver: DataFrame, path: str,
+                    stored_schema=None) -> int:
+    """Append the gold sales rows of ``silver`` whose key is not stored at ``path`` yet.
+
+    The first load creates the table; loading the same rows again adds nothing, and loading
+    rows in parts gives the same table as loading them at once.
+    """
+    sales = M.gold_sales(silver)
+    return append_new(spark, sales, path, sales.schema, stored_schema,
+                      partition_by=SALES_PARTITIONS)
+
+
 def gold_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load gold sales rows incrementally from silver rows: the first load creates the table,
-    a repeated load adds nothing."""
+    """Load the gold sales table from the silver rows of the order lines and read it back."""
     path = new_workspace(spark, "gold-sales")
-    sales = M.gold_sales(_silver(spark, tables_dir))
-    parts = ("order_year", "order_month", "order_day")
-    append_new(spark, sales, path, sales.schema, None, partition_by=parts)
-    append_new(spark, sales, path, sales.schema, sales.schema, partition_by=parts)
-    return read_pinned(spark, path, sales.schema).select(*sales.columns)
+    silver = _silver(spark, tables_dir)
+    load_gold_sales(spark, silver, path)
+    schema = M.gold_sales(silver).schema
+    return read_pinned(spark, path, schema).select(*schema.names)
 
 
 def gold_customers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

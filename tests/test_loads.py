@@ -60,3 +60,26 @@ def test_incremental_append_is_idempotent(spark, tmp_path):
     assert append_new(spark, df, path, df.schema, df.schema, partition_by=()) == 0
     more = spark.createDataFrame([("k2", "w"), ("k3", "x")], "nk string, v string")
     assert append_new(spark, more, path, df.schema, df.schema, partition_by=()) == 1
+
+
+def test_gold_sales_in_two_parts_equals_one_load(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from strata.operators.content import as_content
+    from strata.operators.marts import gold_sales
+    from strata.operators.quality import valid_lines
+    from strata.operators.silver import silver_rows
+    from strata.sources.tables import read_pinned, read_table
+
+    folder = tables(data_root, "odd")
+    silver = silver_rows(valid_lines(as_content(read_table(spark, folder, "order_lines"))))
+    schema = gold_sales(silver).schema
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    loads.load_gold_sales(spark, silver, whole)
+    early = F.coalesce(F.col("order_date") < F.lit("2017-01-01").cast("date"), F.lit(True))
+    loads.load_gold_sales(spark, silver.where(early), parts)
+    loads.load_gold_sales(spark, silver.where(~early), parts, schema)
+    assert loads.load_gold_sales(spark, silver, parts, schema) == 0
+    a = sorted(r.nk for r in read_pinned(spark, whole, schema).collect())
+    b = sorted(r.nk for r in read_pinned(spark, parts, schema).collect())
+    assert a == b and len(a) == len(set(a))
