@@ -89,3 +89,21 @@ def test_header_normalisation():
     assert normalize_name("SUB-CATEGORY") == "sub_category"
     assert normalize_name(" Row  ID") == "_row__id"
     assert normalize_name(normalize_name("Order Date")) == "order_date"
+
+
+def test_schema_changes_and_evolution():
+    from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+
+    from strata.operators.schema import evolved_schema, schema_changes
+
+    stored = StructType([StructField("order_id", StringType()), StructField("city", StringType()),
+                         StructField("sales", DecimalType(18, 4))])
+    incoming = StructType([StructField("order_id", StringType()),
+                           StructField("sales", StringType()),
+                           StructField("discount", StringType())])
+    changes = {(c, kind) for c, kind, _ in schema_changes(stored, incoming)}
+    assert changes == {("discount", "added"), ("sales", "retyped"), ("city", "removed")}
+    evolved = evolved_schema(stored, incoming)
+    assert evolved.names == ["order_id", "city", "sales", "discount"]
+    assert evolved["sales"].dataType == DecimalType(18, 4)
+    assert evolved_schema(None, incoming) == incoming
