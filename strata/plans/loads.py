@@ -33,13 +33,24 @@ PARTS = ORDER_DAY_PARTITIONS
 
 def run_ids(files: DataFrame) -> list[int]:
     """The load runs, in order (one value per run, not per line)."""
-    return [r[0] for r in files.select("batch_id").distinct().orderBy("batch_id").collect()]
+    return sorted(run_files(files))
 
 
-def lines_of_run(lines: DataFrame, files: DataFrame, run_id: int) -> DataFrame:
-    """The lines of one load run, selected by a pushed-down filter on the run's file ids."""
-    ids = [r[0] for r in files.where(F.col("batch_id") == run_id).select("file_id").collect()]
-    return lines.where(F.col("file_id").isin(ids))
+def run_files(files: DataFrame) -> dict[int, list[int]]:
+    """File ids of each load run, from one pass over the file listing (not the lines)."""
+    out: dict[int, list[int]] = {}
+    for row in files.select("batch_id", "file_id").collect():
+        out.setdefault(row.batch_id, []).append(row.file_id)
+    return out
+
+
+def lines_of_run(lines: DataFrame, files, run_id: int) -> DataFrame:
+    """The lines of one load run, selected by a pushed-down filter on the run's file ids.
+
+    ``files`` is the file listing or the mapping returned by :func:`run_files`.
+    """
+    by_run = files if isinstance(files, dict) else run_files(files)
+    return lines.where(F.col("file_id").isin(by_run.get(run_id, [])))
 
 
 def with_day_partitions(df: DataFrame) -> DataFrame:
@@ -69,9 +80,10 @@ def partitioned_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = new_workspace(spark, "append")
     lines, files = _inputs(spark, tables_dir)
+    by_run = run_files(files)
     schema = None
-    for run in run_ids(files):
-        batch = with_day_partitions(as_content(lines_of_run(lines, files, run)).distinct())
+    for run in sorted(by_run):
+        batch = with_day_partitions(as_content(lines_of_run(lines, by_run, run)).distinct())
         schema = batch.schema
         write_partitioned(batch, path, "append", PARTS)
     return _day_counts(read_pinned(spark, path, schema))
@@ -96,9 +108,10 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = new_workspace(spark, "incremental")
     lines, files = _inputs(spark, tables_dir)
+    by_run = run_files(files)
     stored = None
-    for run in run_ids(files):
-        content = as_content(lines_of_run(lines, files, run)).distinct()
+    for run in sorted(by_run):
+        content = as_content(lines_of_run(lines, by_run, run)).distinct()
         batch = content.withColumn("nk", content_key(content.columns)) \
             .withColumn("first_run_id", F.lit(run).cast("bigint"))
         schema = batch.schema
@@ -107,10 +120,14 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_pinned(spark, path, stored)
 
 
-def _run_columns(files: DataFrame, run: int) -> list[str]:
-    names = (files.where((F.col("batch_id") == run) & F.col("header").isNotNull())
-             .select(F.explode(normalized_header()).alias("c")).distinct().collect())
-    return [r.c for r in names]
+def _columns_by_run(files: DataFrame) -> dict[int, set[str]]:
+    """Normalised column names of each run's files (one pass over the file listing)."""
+    names = (files.where(F.col("header").isNotNull())
+             .select("batch_id", F.explode(normalized_header()).alias("c")).distinct().collect())
+    out: dict[int, set[str]] = {}
+    for r in names:
+        out.setdefault(r.batch_id, set()).add(r.c)
+    return out
 
 
 def schema_evolving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,12 +140,14 @@ def schema_evolving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, log = f"{root}/table", f"{root}/_schemas"
     lines, files = _inputs(spark, tables_dir)
     order = business_columns(lines)
-    for run in run_ids(files):
-        have = set(_run_columns(files, run))
+    by_run = run_files(files)
+    columns = _columns_by_run(files)
+    for run in sorted(by_run):
+        have = columns.get(run, set())
         cols = [c for c in order if c in have]
         if not cols:
             continue
-        batch = (as_content(lines_of_run(lines, files, run)).select(*cols).distinct()
+        batch = (as_content(lines_of_run(lines, by_run, run)).select(*cols).distinct()
                  .withColumn("run_id", F.lit(run).cast("bigint")))
         stored = meta.recorded_schema(spark, log, "table")
         schema = evolved_schema(stored, batch.schema)
@@ -147,9 +166,10 @@ def write_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "audited")
     path, audit = f"{root}/silver", f"{root}/_audit"
     lines, files = _inputs(spark, tables_dir)
+    by_run = run_files(files)
     stored = None
-    for run in run_ids(files):
-        batch = silver_rows(valid_lines(as_content(lines_of_run(lines, files, run))))
+    for run in sorted(by_run):
+        batch = silver_rows(valid_lines(as_content(lines_of_run(lines, by_run, run))))
         schema = evolved_schema(stored, batch.schema)
         rows = append_new(spark, batch, path, schema, stored, partition_by=())
         if rows:
