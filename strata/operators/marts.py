@@ -129,11 +129,31 @@ def customer_daily_metrics(sales: DataFrame, customers: DataFrame, as_of=None,
 
 
 def gold_customers(silver: DataFrame, as_of=None, months=WINDOW_MONTHS) -> DataFrame:
-    """The gold customer table: dimension, window counts and the row key ``nk``."""
-    rows = silver.where(F.col("customer_id").isNotNull())
-    dim = customer_dimension(rows)
-    counts = customer_order_counts(rows, as_of, months)
-    out = dim.join(counts, "customer_id", "inner")
+    """The gold customer table: latest attributes, window counts and the row key ``nk``.
+
+    One two-stage aggregation computes both halves: per (customer, order) the window flags and
+    the order's latest attributes, then per customer the flag sums and the overall latest
+    attributes. The lines are scanned and shuffled once and no join is needed.
+    """
+    rows = with_as_of(silver.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "order_id", "order_date", "customer_segment", "country",
+        "customer_name"), as_of)
+    latest = F.struct(F.col("order_date"), F.col("order_id"), F.col("customer_segment"),
+                      F.col("country"), F.col("customer_name"))
+    flags = [F.max(in_window(F.col("order_date"), F.col("as_of"), m).cast("int")).alias(f"w{m}")
+             for m in months]
+    per_order = rows.groupBy("customer_id", "order_id").agg(*flags, F.max(latest).alias("l"))
+    has_order = F.col("order_id").isNotNull()
+    counts = [F.coalesce(F.sum(F.when(has_order, F.col(f"w{m}"))), F.lit(0)).cast("bigint")
+              .alias(f"qty_orders_last_{m}m") for m in months]
+    per_customer = per_order.groupBy("customer_id").agg(
+        *counts, F.count("order_id").alias("qty_orders_all_time"), F.max("l").alias("l"))
+    parts = name_part_columns("l.customer_name")
     cols = ["customer_id", *CUSTOMER_ATTRIBUTES,
             *[f"qty_orders_last_{m}m" for m in months], "qty_orders_all_time"]
-    return out.select(*cols).withColumn("nk", content_key(cols))
+    out = per_customer.select(
+        "customer_id", parts["customer_first_name"].alias("customer_first_name"),
+        parts["customer_last_name"].alias("customer_last_name"),
+        F.col("l.customer_segment").alias("customer_segment"), F.col("l.country").alias("country"),
+        *[f"qty_orders_last_{m}m" for m in months], "qty_orders_all_time")
+    return out.withColumn("nk", content_key(cols))
