@@ -13,6 +13,11 @@ from pyspark.sql.types import StringType
 
 # Columns describing where a line was exported, not what it says.
 TECHNICAL_COLUMNS = ("row_id", "file_id")
+# The business columns of an order line, in export order.
+ORDER_LINE_COLUMNS = ("order_id", "order_date", "ship_date", "ship_mode", "customer_id",
+                      "customer_name", "segment", "country", "city", "state", "postal_code",
+                      "region", "product_id", "category", "sub_category", "product_name",
+                      "sales", "discount")
 
 
 def business_columns(df: DataFrame, technical=TECHNICAL_COLUMNS) -> list[str]:
