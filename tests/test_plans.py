@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -65,3 +66,23 @@ def test_anti_join_reads_only_keys(spark, tmp_path):
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("payload" not in line for line in schemas), schemas
     assert [r.nk for r in fresh.collect()] == ["b"]
+
+
+def test_silver_transform_shuffles_once(spark, data_root):
+    plan = _plan(quality.silver_transform(spark, tables(data_root, "sf0.001")))
+    main = plan.split("===== Subqueries =====")[0]
+    exchanges = [line for line in main.splitlines() if re.match(r"\(\d+\) Exchange", line)]
+    assert len(exchanges) == 1, main
+
+
+def test_gold_customers_needs_no_join(spark, data_root):
+    from strata.operators.content import as_content
+    from strata.operators.marts import gold_customers
+    from strata.operators.quality import valid_lines
+    from strata.operators.silver import silver_rows
+    from strata.sources.tables import read_table
+
+    lines = read_table(spark, tables(data_root, "sf0.001"), "order_lines")
+    plan = _plan(gold_customers(silver_rows(valid_lines(as_content(lines)))))
+    main = plan.split("===== Subqueries =====")[0]
+    assert not [line for line in main.splitlines() if re.match(r"\(\d+\) \w*Join", line)], main
