@@ -14,6 +14,7 @@ file in turn.
 from __future__ import annotations
 
 import contextlib
+import threading
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,28 @@ from pyspark.sql import functions as F
 MIN_COALESCED_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
+_LOCK = threading.Lock()
+_ACTIVE = {"writes": 0, "saved": None}
+
+
 @contextlib.contextmanager
 def _spread_small_writes(spark: SparkSession):
-    old = spark.conf.get(MIN_COALESCED_SIZE, None)
-    spark.conf.set(MIN_COALESCED_SIZE, "1")
+    """Lower the setting for the duration of the outermost of any concurrent writes."""
+    with _LOCK:
+        if _ACTIVE["writes"] == 0:
+            _ACTIVE["saved"] = spark.conf.get(MIN_COALESCED_SIZE, None)
+            spark.conf.set(MIN_COALESCED_SIZE, "1")
+        _ACTIVE["writes"] += 1
     try:
         yield
     finally:
-        if old is None:
-            spark.conf.unset(MIN_COALESCED_SIZE)
-        else:
-            spark.conf.set(MIN_COALESCED_SIZE, old)
+        with _LOCK:
+            _ACTIVE["writes"] -= 1
+            if _ACTIVE["writes"] == 0:
+                if _ACTIVE["saved"] is None:
+                    spark.conf.unset(MIN_COALESCED_SIZE)
+                else:
+                    spark.conf.set(MIN_COALESCED_SIZE, _ACTIVE["saved"])
 
 ORDER_DAY_PARTITIONS = ("order_year", "order_month", "order_day")
 

@@ -83,3 +83,17 @@ def test_gold_sales_in_two_parts_equals_one_load(spark, data_root, tmp_path):
     a = sorted(r.nk for r in read_pinned(spark, whole, schema).collect())
     b = sorted(r.nk for r in read_pinned(spark, parts, schema).collect())
     assert a == b and len(a) == len(set(a))
+
+
+def test_concurrent_writes_restore_the_session(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from strata.sinks.writers import MIN_COALESCED_SIZE, append_partitioned
+
+    before = spark.conf.get(MIN_COALESCED_SIZE, None)
+    schema = "x string, order_year string, order_month string, order_day string"
+    df = spark.createDataFrame([(str(i), "2018", "01", f"{i % 9 + 1:02d}") for i in range(30)], schema)
+    with ThreadPoolExecutor(3) as pool:
+        counts = list(pool.map(lambda i: append_partitioned(df, str(tmp_path / f"t{i}")), range(3)))
+    assert counts == [30, 30, 30]
+    assert spark.conf.get(MIN_COALESCED_SIZE, None) == before
