@@ -18,6 +18,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_checked(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """``df``, marked for broadcasting only if it is found to have few rows.
+
+    For narrow tables that are usually small; a larger one is joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def fold_of(doc_id: Column, folds: int) -> Column:
     """The document's fold, 0 to ``folds - 1``: CRC-32 of the id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string")).cast("bigint") % folds
