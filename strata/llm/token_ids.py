@@ -1,21 +1,37 @@
 """Fast exact token ids from a byte-level BPE tokenizer file.
 
 Within a byte-level BPE, a piece of text between two single spaces gets the same tokens wherever
-it stands. So each task tokenizes every distinct piece once, with the tokenizer's own rules, and
-joins the remembered ids. Texts where white space meets white space, which the rules treat as
-one piece, are tokenized as a whole.
+it stands. So each task tokenizes every distinct piece once and joins the remembered ids. Most
+pieces are a word with a comma or full stop, which the tokenizer's rules split just there; they
+go straight to its merge model. All others pass through the rules. Texts where white space meets
+white space, which the rules treat as one piece, are tokenized as a whole.
 """
 
 from __future__ import annotations
 
+import sys
+from array import array
 from functools import cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered in a Python worker before it starts afresh; about 100 MB.
 MAX_KNOWN = 400_000
 
+#: Byte-level tokenizers write each byte as a visible character: printable Latin-1 bytes as
+#: themselves, the others, in order, as the characters from 256 on.
+HIDDEN = [*range(33), *range(127, 161), 173]
+VISIBLE = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
+SPACE = chr(VISIBLE[32])
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    values = array("I", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
+
 
 class TokenIds:
     """Token ids of texts, as little-endian unsigned 32-bit integers."""
@@ -26,11 +42,30 @@ class TokenIds:
         self.tokenizer.encode_special_tokens = True
         self.model, self.split = self.tokenizer.model, self.tokenizer.pre_tokenizer
         self.known: dict[str, bytes] = {}
+        self.ends: dict[str, bytes] = {}
+
+    def _merge(self, part: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(part)]
 
     def _piece(self, piece: str) -> bytes:
-        ids = [token.id for part, _ in self.split.pre_tokenize_str(piece)
-               for token in self.model.tokenize(part)]
-        return np.array(ids, "<u4").tobytes()
+        """Ids of a piece by the tokenizer's own rules."""
+        return _as_bytes([i for part, _ in self.split.pre_tokenize_str(piece)
+                          for i in self._merge(part)])
+
+    def _word(self, piece: str) -> bytes:
+        """Ids of a piece that follows a space."""
+        word = piece.rstrip(".,")
+        if not word.isalpha():
+            return self._piece(" " + piece)
+        ids = self.known.get(word)
+        if ids is None:
+            plain = word if word.isascii() else (word.encode().decode("latin-1")
+                                                 .translate(VISIBLE))
+            ids = self.known[word] = _as_bytes(self._merge(SPACE + plain))
+        end = piece[len(word):]
+        if end and end not in self.ends:
+            self.ends[end] = _as_bytes(self._merge(end))
+        return ids + self.ends[end] if end else ids
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
@@ -39,12 +74,12 @@ class TokenIds:
         new = set(rest).difference(self.known)
         if any(not piece or piece != piece.strip() for piece in new) or first != first.rstrip():
             ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            return np.array(ids, "<u4").tobytes()
+            return _as_bytes(ids)
         if len(self.known) + len(new) > MAX_KNOWN:
             self.known.clear()
             new = set(rest)
         for piece in new:
-            self.known[piece] = self._piece(" " + piece)
+            self.known[piece] = self._word(piece)
         return (self._piece(first) if first else b"") + b"".join(map(self.known.__getitem__, rest))
 
 

@@ -40,6 +40,11 @@ CHUNK_SCHEMA = ("part int, chunk int, n_tokens bigint, doc_ids array<bigint>, "
                 "doc_tokens array<bigint>, block_starts binary, blocks binary")
 
 
+def _holding(width: int) -> np.dtype:
+    """The smaller of two integer types that holds ``width`` bits."""
+    return np.dtype("<u2" if width <= 16 else "<u4")
+
+
 def encode_blocks(ids: np.ndarray) -> tuple[bytes, bytes]:
     """(block starts, packed blocks) of unsigned 32-bit ids.
 
@@ -56,7 +61,8 @@ def encode_blocks(ids: np.ndarray) -> tuple[bytes, bytes]:
         place = np.flatnonzero(distance >> np.uint32(width)) if width < 32 else np.array([], int)
         patched = distance.copy()
         patched[place] = 0
-        bits = np.unpackbits(patched.view(np.uint8).reshape(-1, 4), axis=1,
+        patched = patched.astype(_holding(width))
+        bits = np.unpackbits(patched.view(np.uint8).reshape(len(block), -1), axis=1,
                              bitorder="little")[:, :width]
         data = b"".join((np.uint32(least).tobytes(), bytes([width]),
                          np.array([len(place), len(block)], "<u2").tobytes(),
@@ -74,11 +80,12 @@ def decode_block(blocks: bytes, start: int) -> np.ndarray:
     width = blocks[start + 4]
     n_patched, size = (int(n) for n in np.frombuffer(blocks, "<u2", 2, start + 5))
     at, n_bytes = start + 9, (width * size + 7) // 8
-    bits = np.zeros((size, 32), np.uint8)
+    bits = np.zeros((size, 8 * _holding(width).itemsize), np.uint8)
     if width:
         bits[:, :width] = np.unpackbits(np.frombuffer(blocks, np.uint8, n_bytes, at),
                                         count=width * size, bitorder="little").reshape(size, width)
-    ids = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+    ids = (np.packbits(bits, axis=1, bitorder="little").view(_holding(width)).ravel()
+           .astype("<u4"))
     at += n_bytes
     place = np.frombuffer(blocks, "<u2", n_patched, at)
     ids[place] = np.frombuffer(blocks, "<u4", n_patched, at + 2 * n_patched)
