@@ -69,9 +69,10 @@ LATEST_ORDER_DATE_SQL = (f"SELECT max(order_date) AS as_of FROM ({S.MART_LINES})
 def trailing_window_bounds(spark: SparkSession, tables_dir: str, as_of=None,
                            months=M.WINDOW_MONTHS) -> DataFrame:
     """Start and end of each trailing window and the distinct orders inside it."""
-    lines = _mart_lines(spark, tables_dir).where(
-        F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
-    base = M.with_as_of(lines.select("order_id", "order_date", "customer_id"), as_of)
+    lines = _mart_lines(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    # The newest line sets the date even if it lacks an order number; only then do such lines go.
+    base = (M.with_as_of(lines.select("order_id", "order_date", "customer_id"), as_of)
+            .where(F.col("order_id").isNotNull()))
     flags = [F.max(M.in_window(F.col("order_date"), F.col("as_of"), m).cast("int")).alias(f"w{m}")
              for m in months]
     per_order = base.groupBy("order_id").agg(*flags)
@@ -157,3 +158,31 @@ CUSTOMER_SEGMENT_HISTORY_SQL = (
     "max(order_date) AS last_order_date, count(DISTINCT order_id) AS orders "
     f"FROM ({S.MART_LINES}) m WHERE customer_id IS NOT NULL AND segment IS NOT NULL "
     "GROUP BY customer_id, lower(trim(segment))")
+
+
+def customer_churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who ordered within the last 12 months but not within the last 6.
+
+    One row each, with their orders in the 12 months and the date of the latest one.
+    """
+    lines = (_mart_lines(spark, tables_dir).where(F.col("customer_id").isNotNull())
+             .select("customer_id", "order_id", "order_date"))
+    orders = (M.with_as_of(lines).where("order_id IS NOT NULL AND order_date IS NOT NULL")
+              .groupBy("customer_id", "order_id", "as_of")
+              .agg(F.max("order_date").alias("order_date"),
+                   F.max(M.in_window(F.col("order_date"), F.col("as_of"), 12)).alias("recent")))
+    return (orders.groupBy("customer_id", "as_of")
+            .agg(F.count_if("recent").alias("qty_orders_last_12m"),
+                 F.max("order_date").alias("last_order_date"))
+            .where((F.col("qty_orders_last_12m") > 0)
+                   & (F.col("last_order_date") < M.window_start(F.col("as_of"), 6)))
+            .drop("as_of"))
+
+
+CUSTOMER_CHURN_FLAGS_SQL = (
+    "SELECT customer_id, count(DISTINCT order_id) FILTER (WHERE "
+    f"{S.in_window('order_date', 'a.as_of', 12)}) AS qty_orders_last_12m, "
+    f"max(order_date) AS last_order_date FROM ({S.MART_LINES}) m, ({LATEST_ORDER_DATE_SQL}) a "
+    "WHERE customer_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL "
+    "GROUP BY customer_id, a.as_of HAVING qty_orders_last_12m > 0 "
+    "AND max(order_date) < CAST(a.as_of - INTERVAL 6 MONTH AS DATE)")
