@@ -2,6 +2,7 @@
 
 import pytest
 
+from strata.operators.content import ORDER_LINE_COLUMNS
 from strata.plans import customers, features, keys, lineage, profiling, quality, sales
 from tests.conftest import tables
 from tests.oracle import diff
@@ -29,6 +30,8 @@ JOBS = [
     (customers.customer_daily_metrics, customers.CUSTOMER_DAILY_METRICS_SQL),
     (customers.customer_order_metrics, customers.CUSTOMER_ORDER_METRICS_SQL),
     (customers.customer_segment_history, customers.CUSTOMER_SEGMENT_HISTORY_SQL),
+    (customers.customer_churn_flags, customers.CUSTOMER_CHURN_FLAGS_SQL),
+    (sales.gold_sales_by_month, sales.GOLD_SALES_BY_MONTH_SQL),
     (sales.monthly_sales_totals, sales.MONTHLY_SALES_TOTALS_SQL),
     (sales.monthly_orders_by_segment, sales.MONTHLY_ORDERS_BY_SEGMENT_SQL),
     (sales.top_customers_by_orders, sales.TOP_CUSTOMERS_BY_ORDERS_SQL),
@@ -63,3 +66,21 @@ def test_job_matches_reference_sql(spark, data_root, dataset, job, sql):
     folder = tables(data_root, dataset)
     problem = diff(job(spark, folder), folder, sql)
     assert problem is None, problem
+
+
+def test_keeping_invalid_lines_adds_to_the_silver_rows(spark, data_root):
+    folder = tables(data_root, "sf0.001")
+    kept = quality.silver_transform_keep_invalid(spark, folder)
+    silver = quality.silver_transform(spark, folder)
+    assert silver.select("nk").exceptAll(kept.select("nk")).isEmpty()
+    assert kept.count() > silver.count()
+
+
+def test_newest_line_without_order_number_sets_the_windows(spark, tmp_path):
+    line = {c: None for c in ORDER_LINE_COLUMNS} | {"customer_id": "C1"}
+    rows = [line | {"order_id": "O1", "order_date": "28/01/2015"},
+            line | {"order_id": None, "order_date": "31/12/2018"}]
+    schema = ", ".join(f"{c} string" for c in ORDER_LINE_COLUMNS)
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/order_lines.parquet")
+    bounds = customers.trailing_window_bounds(spark, str(tmp_path)).collect()
+    assert {(str(r.window_end), r.orders) for r in bounds} == {("2018-12-31", 0)}
