@@ -77,7 +77,7 @@ def checked_message(call_id: str | None, name: str | None, arguments: str | None
     if name is None and arguments is None:
         return [], canonical_json({"id": call_id, "result": result})
     try:
-        value = json.loads(arguments or "", parse_constant=lambda text: int(text))
+        value = _plain(json.loads(arguments or "", parse_constant=int))
         errors = schema_errors(value, tools[name]) if name in tools else [f"$: no tool {name}"]
         message = canonical_json({"arguments": value, "id": call_id, "name": name,
                                   "result": result})
