@@ -54,17 +54,21 @@ def _prepared(df: DataFrame, partition_by) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, mode: str,
                       partition_by=ORDER_DAY_PARTITIONS,
-                      max_records_per_file: int | None = None) -> int:
+                      max_records_per_file: int | None = None,
+                      keep_other_partitions: bool = False) -> int:
     """Write ``df`` to ``path`` partitioned by ``partition_by``; return the rows written.
 
     The row count is observed while writing, not by a second pass. Null partition values go
-    to Spark's default partition directory.
+    to Spark's default partition directory. With ``keep_other_partitions``, an overwrite replaces
+    only the partitions that ``df`` has rows for.
     """
     obs = Observation()
     observed = _prepared(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    if keep_other_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with _spread_small_writes(df.sparkSession):

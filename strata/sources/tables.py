@@ -18,14 +18,20 @@ def _path_missing(err: AnalysisException) -> bool:
     return name == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
 
 
-def read_optional(spark: SparkSession, path: str,
-                  schema: StructType | None = None) -> DataFrame | None:
+def read_optional(spark: SparkSession, path: str, schema: StructType | None = None,
+                  folders: list[str] | None = None) -> DataFrame | None:
     """The stored table at ``path``, or None if nothing was ever written there.
 
     Only a missing path means "no table"; every other failure is raised, because treating an
     unreadable table as empty would make the next incremental load append duplicates.
+
+    With ``folders``, partition folders relative to ``path``, only those that exist are listed
+    and read.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
+    if folders is not None:
+        reader = reader.option("basePath", path)
+        path = f"{path}/{{{','.join(folders)}}}"
     try:
         df = reader.parquet(path)
         df.schema  # resolve now, so a missing path surfaces here
@@ -36,12 +42,13 @@ def read_optional(spark: SparkSession, path: str,
         raise
 
 
-def read_pinned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_pinned(spark: SparkSession, path: str, schema: StructType,
+                folders: list[str] | None = None) -> DataFrame:
     """Read a layer under its recorded schema; absent columns read as null.
 
     Pinning the schema keeps zero-padded text partition values as text (``'02'``, not 2) and
     lets files written before a column was added read back beside newer ones. A table that
-    was never written reads as empty.
+    was never written reads as empty. ``folders`` limits the read to some partition folders.
     """
-    df = read_optional(spark, path, schema)
+    df = None if folders == [] else read_optional(spark, path, schema, folders)
     return df if df is not None else spark.createDataFrame([], schema)
