@@ -3,7 +3,8 @@
 Within a byte-level BPE, a piece of text between two single spaces gets the same tokens wherever
 it stands. So each task tokenizes every distinct piece once and joins the remembered ids. Most
 pieces are a word with a comma or full stop, which the tokenizer's rules split just there; they
-go straight to its merge model. All others pass through the rules. Texts where white space meets
+go straight to its merge model. So do such words on either side of a line end. All others pass
+through the rules. Texts where white space meets
 white space, which the rules treat as one piece, are tokenized as a whole.
 """
 
@@ -15,14 +16,14 @@ from functools import cache
 
 from tokenizers import Tokenizer
 
-#: Pieces remembered in a Python worker before it starts afresh; about 100 MB.
-MAX_KNOWN = 400_000
+#: Pieces remembered in a Python worker before it starts afresh; about 250 MB.
+MAX_KNOWN = 1_000_000
 
 #: Byte-level tokenizers write each byte as a visible character: printable Latin-1 bytes as
 #: themselves, the others, in order, as the characters from 256 on.
 HIDDEN = [*range(33), *range(127, 161), 173]
 VISIBLE = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
-SPACE = chr(VISIBLE[32])
+SPACE, LINE_END = chr(VISIBLE[32]), chr(VISIBLE[10])
 
 
 def _as_bytes(ids: list[int]) -> bytes:
@@ -42,7 +43,9 @@ class TokenIds:
         self.tokenizer.encode_special_tokens = True
         self.model, self.split = self.tokenizer.model, self.tokenizer.pre_tokenizer
         self.known: dict[str, bytes] = {}
+        self.line_starts: dict[str, bytes] = {}
         self.ends: dict[str, bytes] = {}
+        self.line_end = _as_bytes(self._merge(LINE_END))
 
     def _merge(self, part: str) -> list[int]:
         return [token.id for token in self.model.tokenize(part)]
@@ -52,16 +55,21 @@ class TokenIds:
         return _as_bytes([i for part, _ in self.split.pre_tokenize_str(piece)
                           for i in self._merge(part)])
 
-    def _word(self, piece: str) -> bytes:
-        """Ids of a piece that follows a space."""
+    def _word(self, piece: str, starts_line: bool = False) -> bytes:
+        """Ids of a piece and of the space, or line end, before it."""
         word = piece.rstrip(".,")
         if not word.isalpha():
-            return self._piece(" " + piece)
-        ids = self.known.get(word)
+            first, *lines = piece.split("\n")
+            if lines and all(line and line == line.strip() for line in (first, *lines)):
+                return self._word(first) + b"".join(self._word(line, True) for line in lines)
+            return self._piece(("\n" if starts_line else " ") + piece)
+        known = self.line_starts if starts_line else self.known
+        ids = known.get(word)
         if ids is None:
             plain = word if word.isascii() else (word.encode().decode("latin-1")
                                                  .translate(VISIBLE))
-            ids = self.known[word] = _as_bytes(self._merge(SPACE + plain))
+            ids = known[word] = (self.line_end + _as_bytes(self._merge(plain)) if starts_line
+                                 else _as_bytes(self._merge(SPACE + plain)))
         end = piece[len(word):]
         if end and end not in self.ends:
             self.ends[end] = _as_bytes(self._merge(end))
@@ -77,6 +85,7 @@ class TokenIds:
             return _as_bytes(ids)
         if len(self.known) + len(new) > MAX_KNOWN:
             self.known.clear()
+            self.line_starts.clear()
             new = set(rest)
         for piece in new:
             self.known[piece] = self._word(piece)

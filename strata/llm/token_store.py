@@ -17,6 +17,7 @@ order that doesn't change between writes of equal rows; an empty table gives an
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,9 @@ from strata.llm.token_ids import token_ids
 from strata.sinks.workspace import new_workspace
 
 BLOCK = 256
+#: What follows a block's least id: packed width, number of exceptions, number of ids.
+HEAD_REST = struct.Struct("<BHH")
+HEAD_BYTES = 4 + HEAD_REST.size
 #: Share of a block's distances that the packed width must hold.
 PACKED_SHARE = 0.95
 #: A chunk is closed once it holds so many tokens; a longer document is a chunk of its own.
@@ -45,61 +49,76 @@ def _holding(width: int) -> np.dtype:
     return np.dtype("<u2" if width <= 16 else "<u4")
 
 
+def _packed_rows(ids: np.ndarray) -> list[bytes]:
+    """One packed block for each row of ``ids``; rows of equal width are packed together."""
+    size = ids.shape[1]
+    least = ids.min(axis=1).astype("<u4")
+    distance = (ids - least[:, None]).astype("<u4")
+    cut = np.partition(distance, k := int(np.ceil(PACKED_SHARE * size)) - 1, axis=1)[:, k]
+    width = np.frexp(cut.astype(float))[1]
+    patched = distance >= (1 << width.astype("u8"))[:, None]
+    n_patched = patched.sum(axis=1)
+    row_ends = np.cumsum(n_patched)
+    place, outlier = np.nonzero(patched)[1].astype("<u2"), distance[patched]
+    distance[patched] = 0
+    blocks = [b""] * len(ids)
+    for bits in np.unique(width):
+        rows = np.flatnonzero(width == bits)
+        values = distance[rows].astype(_holding(bits))
+        packed = np.packbits(
+            np.unpackbits(values.view(np.uint8).reshape(len(rows), size, -1), axis=2,
+                          bitorder="little")[:, :, :bits].reshape(len(rows), -1),
+            axis=1, bitorder="little")
+        for row, data in zip(rows, packed):
+            n, end = n_patched[row], row_ends[row]
+            blocks[row] = b"".join((
+                least[row].tobytes(), HEAD_REST.pack(bits, n, size), data.tobytes(),
+                place[end - n:end].tobytes(), outlier[end - n:end].tobytes()))
+    return blocks
+
+
 def encode_blocks(ids: np.ndarray) -> tuple[bytes, bytes]:
     """(block starts, packed blocks) of unsigned 32-bit ids.
 
     A block is: least id (4 bytes), packed width in bits (1), number of exceptions (2), number of
     ids (2), the packed distances, then the exceptions' places (2 each) and distances (4 each).
     """
-    blocks, starts, at = [], [], 0
-    for first in range(0, len(ids), BLOCK):
-        block = ids[first:first + BLOCK]
-        least = block.min()
-        distance = (block - least).astype("<u4")
-        cut = np.partition(distance, k := int(np.ceil(PACKED_SHARE * len(block))) - 1)[k]
-        width = int(cut).bit_length()
-        place = np.flatnonzero(distance >> np.uint32(width)) if width < 32 else np.array([], int)
-        patched = distance.copy()
-        patched[place] = 0
-        patched = patched.astype(_holding(width))
-        bits = np.unpackbits(patched.view(np.uint8).reshape(len(block), -1), axis=1,
-                             bitorder="little")[:, :width]
-        data = b"".join((np.uint32(least).tobytes(), bytes([width]),
-                         np.array([len(place), len(block)], "<u2").tobytes(),
-                         np.packbits(bits, bitorder="little").tobytes(),
-                         place.astype("<u2").tobytes(), distance[place].tobytes()))
-        starts.append(at)
-        blocks.append(data)
-        at += len(data)
-    return np.array(starts, "<u8").tobytes(), b"".join(blocks)
-
-
-def decode_block(blocks: bytes, start: int) -> np.ndarray:
-    """The ids of the block that begins at byte ``start``."""
-    least = np.frombuffer(blocks, "<u4", 1, start)[0]
-    width = blocks[start + 4]
-    n_patched, size = (int(n) for n in np.frombuffer(blocks, "<u2", 2, start + 5))
-    at, n_bytes = start + 9, (width * size + 7) // 8
-    bits = np.zeros((size, 8 * _holding(width).itemsize), np.uint8)
-    if width:
-        bits[:, :width] = np.unpackbits(np.frombuffer(blocks, np.uint8, n_bytes, at),
-                                        count=width * size, bitorder="little").reshape(size, width)
-    ids = (np.packbits(bits, axis=1, bitorder="little").view(_holding(width)).ravel()
-           .astype("<u4"))
-    at += n_bytes
-    place = np.frombuffer(blocks, "<u2", n_patched, at)
-    ids[place] = np.frombuffer(blocks, "<u4", n_patched, at + 2 * n_patched)
-    return ids + least
+    full = len(ids) // BLOCK * BLOCK
+    blocks = _packed_rows(ids[:full].reshape(-1, BLOCK)) if full else []
+    if full < len(ids):
+        blocks += _packed_rows(ids[full:].reshape(1, -1))
+    ends = np.cumsum([len(block) for block in blocks], dtype="<u8")
+    return np.append(0, ends[:-1]).astype("<u8").tobytes() if blocks else b"", b"".join(blocks)
+
+
+def decode_blocks(blocks: bytes, starts: np.ndarray) -> np.ndarray:
+    """The ids of the blocks that begin at the bytes ``starts``; only the last may be short."""
+    data, starts = np.frombuffer(blocks, np.uint8), starts.astype(np.int64)
+    heads = data[starts[:, None] + np.arange(HEAD_BYTES)]
+    least, width = heads[:, :4].copy().view("<u4"), heads[:, 4].astype(int)
+    n_patched, size = heads[:, 5:].copy().view("<u2").astype(int).T
+    ids = np.zeros((len(starts), BLOCK), "<u4")
+    for bits, n in set(zip(width.tolist(), size.tolist())):
+        rows = np.flatnonzero((width == bits) & (size == n))
+        if bits:
+            packed = data[starts[rows, None] + HEAD_BYTES + np.arange((bits * n + 7) // 8)]
+            whole = np.zeros((len(rows), n, 8 * _holding(bits).itemsize), np.uint8)
+            whole[:, :, :bits] = np.unpackbits(packed, axis=1, count=bits * n, bitorder="little"
+                                               ).reshape(len(rows), n, bits)
+            ids[rows, :n] = np.packbits(whole, axis=2, bitorder="little").view(
+                _holding(bits))[:, :, 0]
+    for row in np.flatnonzero(n_patched):
+        at, n = starts[row] + HEAD_BYTES + (width[row] * size[row] + 7) // 8, n_patched[row]
+        ids[row, np.frombuffer(blocks, "<u2", n, at)] = np.frombuffer(blocks, "<u4", n, at + 2 * n)
+    return (ids + least).ravel()[:size.sum()]
 
 
 def decode_range(block_starts: bytes, blocks: bytes, first: int, n: int) -> np.ndarray:
     """Ids ``first`` to ``first + n`` of a chunk, opening only the blocks that hold them."""
-    starts = np.frombuffer(block_starts, "<u8")
     if n <= 0:
         return np.array([], "<u4")
-    found = [decode_block(blocks, int(start))
-             for start in starts[first // BLOCK:(first + n - 1) // BLOCK + 1]]
-    return np.concatenate(found)[first % BLOCK:first % BLOCK + n]
+    starts = np.frombuffer(block_starts, "<u8")[first // BLOCK:(first + n - 1) // BLOCK + 1]
+    return decode_blocks(blocks, starts)[first % BLOCK:first % BLOCK + n]
 
 
 def write_token_store(documents: DataFrame, path: str, tokenizer_file: str,

@@ -14,6 +14,7 @@ from strata.llm.token_ids import TokenIds
 
 TEXTS = ["Plain words, with stops. And more", None, "", " ", "two  blanks", "it's  x", "a\n b",
          "\n\n  b", "x² y½ ª ʰ", "naïve, Ünï. 日本 語。", "tail ", "<|endoftext|> x", "é, é. é",
+         "end.\nNext, one\ntwo.\n\nthree x\n1. four.\n*five\nÜber x \nNext a.\r\nb", "x\nNext y \nNext",
          "long words " * 60_000]
 
 
