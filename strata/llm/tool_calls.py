@@ -5,10 +5,14 @@ others; its ``level`` is one more than the greatest level among those, so orderi
 by level is a topological order. Arguments are checked against the tool's JSON schema. The message
 has sorted keys, no blanks and plain numbers, so equal calls give equal bytes.
 
-Defined results: of several calls or results with one id the first by turn stays, the least by
-content among equals, and ``copies`` counts them all; a call without result, a result without
-call, and calls that wait for each other are kept and marked in ``status``; a needed id that no
-call has doesn't hold a call back. Nulls in ids form ids of their own. Empty tables give no row.
+Ids may be used again within a conversation. An id then means the last call that has it up to the
+turn where it is mentioned, or the first one if there is none before.
+
+Defined results: only calls or results that are equal in all columns become one, and ``copies``
+counts them; different ones of one id and turn are paired in order; a call without result, a
+result without call, and calls that wait for each other are kept and marked in ``status``; a
+needed id that no call has doesn't hold a call back. Rows with a null in their id link to nothing.
+Empty tables give no row.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.llm.common import stored
 
@@ -88,48 +93,84 @@ def checked_message(call_id: str | None, name: str | None, arguments: str | None
     return errors, message
 
 
-def _first(rows: DataFrame, columns: list[str], copies: str) -> DataFrame:
-    """One row per key with the first of its rows by ``columns``, and how many there are."""
-    return (rows.groupBy(*KEY).agg(F.min(F.struct(*columns)).alias("first"),
-                                   F.count("*").alias(copies)).select(*KEY, "first.*", copies))
+def _different(rows: DataFrame, columns: list[str], copies: str) -> DataFrame:
+    """Every different row once, and how many equal ones there are.
+
+    ``apart`` keeps rows with a null in their id from gathering in one task.
+    """
+    no_id = F.isnull("conv_id") | F.isnull("call_id")
+    return (rows.groupBy(*KEY, *columns).agg(F.count("*").alias(copies))
+            .withColumn("apart", F.when(no_id, F.xxhash64(*columns))))
+
+
+def _meant(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """``rows`` with ``asked``, the turn of the call that their id means; null without a call.
+
+    Within a turn, rows of ``order`` 0 come before the calls and those of ``order`` 2 after them.
+    """
+    turns = (calls.where("apart is null").select(*KEY, "turn").distinct()
+             .withColumn("order", F.lit(1)))
+    # A struct isn't null where the turn is.
+    called = F.when(F.col("order") == 1, F.struct("turn"))
+    same_id = Window.partitionBy(*KEY, "apart")
+    return (rows.unionByName(turns, allowMissingColumns=True)
+            .withColumn("asked", F.coalesce(F.max(called).over(same_id.orderBy("turn", "order")),
+                                            F.min(called).over(same_id)))
+            .where("order <> 1").drop("order"))
+
+
+def _numbered(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with ``place``, their number by ``columns`` among those of one id and ``asked``."""
+    group = Window.partitionBy(*KEY, "apart", "asked")
+    return rows.withColumn("place", F.row_number().over(group.orderBy(*columns))).drop("apart")
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, level) of calls that wait for others; a null level marks a circle.
+    """(row, level) of calls that wait for others; a null level marks a circle.
 
-    ``calls`` has unique ids and ``needs``, the ids whose results each one uses. The others have
-    level 0. Every round settles one level and keeps only what still waits.
+    ``calls`` has a unique ``row`` and ``needs``, the ids whose results each one uses. The others
+    have level 0. Every round settles one level and keeps only what still waits.
     """
-    waits = calls.select(*KEY, F.explode(F.array_distinct("needs")).alias("needed"))
-    known = calls.select("conv_id", F.col("call_id").alias("needed"))
-    waits = stored(waits.join(known, ["conv_id", "needed"], "left_semi"), "waits")
-    waiting = waits.select(*KEY).distinct()
-    settled = known.join(waiting.toDF("conv_id", "needed"), ["conv_id", "needed"], "left_anti")
-    levels, level, left = waiting.limit(0).withColumn("level", F.lit(0)), 0, waits.count()
+    uses = (calls.withColumn("own", F.struct(*KEY, "turn"))
+            .withColumn("needed", F.explode(F.array_distinct("needs")))
+            .where("conv_id is not null and needed is not null")
+            .select("row", "own", "conv_id", F.col("needed").alias("call_id"), "turn",
+                    F.lit(None).cast("bigint").alias("apart"),
+                    F.when(F.col("needed").eqNullSafe(F.col("call_id")), 0).otherwise(2)
+                    .alias("order")))
+    waits = stored(_meant(uses, calls).where("asked is not null").select(
+        "row", "own", F.struct(*KEY, F.col("asked.turn").alias("turn")).alias("needed")), "waits")
+    levels = waits.select("row").limit(0).withColumn("level", F.lit(0))
+    level, left = 0, waits.count()
     while left:
         level += 1
-        still = stored(waits.join(settled, ["conv_id", "needed"], "left_anti"), "waits")
-        ready = stored(waits.select(*KEY).distinct()
-                       .join(still.select(*KEY).distinct(), KEY, "left_anti"), "ready")
-        levels = levels.union(ready.withColumn("level", F.lit(level)))
-        waits, settled, before, left = still, ready.toDF("conv_id", "needed"), left, still.count()
+        waiting = waits.select(F.col("own").alias("needed")).distinct()
+        still = stored(waits.join(waiting, "needed", "left_semi"), "waits")
+        before, left = left, still.count()
         if left == before:
-            return levels.union(waits.select(*KEY).distinct()
+            return levels.union(waits.select("row").distinct()
                                 .withColumn("level", F.lit(None).cast("int")))
+        ready = stored(waits.select("row").distinct()
+                       .join(still.select("row").distinct(), "row", "left_anti"), "ready")
+        levels, waits = levels.union(ready.withColumn("level", F.lit(level))), still
     return levels
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -> DataFrame:
-    """(conv_id, call_id, turn, level, status, copies, errors, message), one row per call id.
+    """(conv_id, call_id, turn, level, status, copies, errors, message), one row per call.
 
     ``calls`` holds (conv_id, call_id, turn, name, arguments, needs), ``results`` (conv_id,
     call_id, turn, content); ``tools`` maps each tool's name to the schema of its arguments.
     """
-    asked = stored(_first(calls, ["turn", "name", "arguments", "needs"], "copies"), "calls")
-    given = (_first(results, ["turn", "content"], "given")
-             .withColumnRenamed("turn", "result_turn").hint("shuffle_hash"))
+    asked = stored(_different(calls, ["turn", "name", "arguments", "needs"], "copies")
+                   .withColumn("row", F.monotonically_increasing_id()), "calls")
+    given = _meant(_different(results, ["turn", "content"], "given")
+                   .withColumn("order", F.lit(2)), asked)
+    given = (_numbered(given, ["turn", "content"]).withColumnRenamed("turn", "result_turn")
+             .hint("shuffle_hash"))
     levels = call_levels(asked).withColumn("waited", F.lit(True))
-    joined = (asked.join(levels, KEY, "left").join(given, KEY, "full")
+    asked = _numbered(asked.withColumn("asked", F.struct("turn")), ["name", "arguments", "needs"])
+    joined = (asked.join(levels, "row", "left").join(given, [*KEY, "asked", "place"], "full")
               .withColumn("status", F.when(F.col("copies").isNull(), "no call")
                           .when(F.col("waited") & F.col("level").isNull(), "circular")
                           .when(F.col("given").isNull(), "no result").otherwise("linked"))

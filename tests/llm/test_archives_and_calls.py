@@ -1,5 +1,7 @@
 """Archive fixity and tool calls; archives, conversations and tools are made up for the tests."""
 
+import json
+
 from strata.llm.archive_fixity import damaged_records
 from strata.llm.tool_calls import link_tool_calls
 
@@ -45,3 +47,25 @@ def test_calls_are_linked_ordered_and_checked(spark):
         "$.a: out of range"]
     assert rows[1, "a"].message == '{"arguments":{"b":1},"id":"a","name":"add","result":"é"}'
     assert link_tool_calls(calls.limit(0), results.limit(0), tools).isEmpty()
+
+
+def test_ids_used_again_keep_every_call_and_result(spark):
+    calls = spark.createDataFrame([
+        (1, "call_0", 1, "add", "1", []), (1, "call_0", 3, "add", "2", ["call_0"]),
+        (1, "call_0", 5, "add", "3", []), (1, "call_0", 5, "add", "4", ["call_1"]),
+        (1, "call_0", 5, "add", "4", ["call_1"]), (1, "call_1", 4, "add", "5", ["call_0"]),
+        (1, None, 7, "add", "6", ["call_1"]), (1, None, 7, "add", "7", None),
+        (1, "late", None, "add", "8", None)],
+        "conv_id bigint, call_id string, turn bigint, name string, arguments string, "
+        "needs array<string>")
+    results = spark.createDataFrame([
+        (1, "call_0", 2, "r1"), (1, "call_0", 6, "r3"), (1, "call_0", 6, "r4"),
+        (1, "call_0", 6, "r5"), (1, None, 8, "r6"), (1, "late", 9, "r8")],
+        "conv_id bigint, call_id string, turn bigint, content string")
+    rows = [(m.get("arguments"), m["result"], r.level, r.status, r.copies) for r in
+            link_tool_calls(calls, results, {}).collect() for m in [json.loads(r.message)]]
+    assert sorted(rows, key=str) == sorted([
+        (1, "r1", 0, "linked", 2), (2, None, 1, "no result", 1), (3, "r3", 0, "linked", 2),
+        (4, "r4", 3, "linked", 3), (None, "r5", 0, "no call", 1), (5, None, 2, "no result", 1),
+        (6, None, 3, "no result", 1), (7, None, 0, "no result", 1),
+        (None, "r6", 0, "no call", 1), (8, "r8", 0, "linked", 2)], key=str)
