@@ -26,11 +26,15 @@ def record_hashes(records: DataFrame) -> DataFrame:
     """(archive, offset, hash) from (archive, offset, content), one row per offset."""
     hashed = records.select("archive", "offset",
                             F.coalesce(F.sha2("content", 256), F.lit("none")).alias("hash"))
-    # Least, greatest and number stand for all copies, so a hot offset needs no list.
+    # Sums over the digits of all hashes cover every copy in any order, so a hot offset needs no
+    # list. Each part of 15 hexadecimal digits fits a bigint.
+    sums = [F.sum(F.conv(F.substring("hash", start, 15), 16, 10).cast("decimal(38,0)"))
+            .cast("string").alias(f"sum_{start}") for start in (1, 16, 31, 46)]
     return (hashed.groupBy("archive", "offset")
-            .agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.count("*").alias("n"))
-            .select("archive", "offset", F.when((F.col("n") == 1), F.col("low")).otherwise(
-                F.sha2(F.concat_ws("|", "low", "high", "n"), 256)).alias("hash")))
+            .agg(F.min("hash").alias("low"), F.count("*").alias("n"), *sums)
+            .select("archive", "offset", F.when(F.col("n") == 1, F.col("low")).otherwise(
+                F.sha2(F.concat_ws("|", "n", "sum_1", "sum_16", "sum_31", "sum_46"), 256))
+                .alias("hash")))
 
 
 def _parents(children: DataFrame, width: int) -> DataFrame:

@@ -24,6 +24,17 @@ def test_damage_is_located(spark):
     assert damaged_records(original, original.where("archive <> 'a2'")).count() == 80
 
 
+def test_every_copy_at_an_offset_counts(spark):
+    def records(*copies):
+        return spark.createDataFrame([("a", offset, content, "x", 0) for offset, contents in
+                                      enumerate(copies) for content in contents], ARCHIVE)
+    # All orders of the hashes occur, so one of the changes lies between least and greatest.
+    original = records("abc", "bca", "cab", "aab", "abb", ["a", None, None])
+    replica = records("xbc", "bxa", "cax", "abb", "bba", [None, "a", None])
+    found = damaged_records(original, replica).collect()
+    assert {(r.offset, r.damage) for r in found} == {(i, "altered") for i in range(4)}
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     tools = {"add": {"type": "object", "required": ["a"], "additionalProperties": False,
                      "properties": {"a": {"type": "integer", "maximum": 5}}}}
