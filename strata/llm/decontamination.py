@@ -77,8 +77,8 @@ def _anchors(items: DataFrame, min_similarity: float) -> DataFrame:
         for size in sizes or [1]])
     rarity = every.groupBy("shingle").agg(F.count("*").alias("uses"))
     total = F.col("n_words") - F.col("size") + 1
-    # Of two equally heavy sets, this many shingles must be common.
-    needed = F.ceil(total * (2 * min_similarity / (1 + min_similarity)) - 1e-9)
+    # A window that the document cuts short may hold nothing but this many of the item's shingles.
+    needed = F.ceil(total * min_similarity - 1e-9)
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy("uses", "place"))
     return (every.join(rarity, "shingle").withColumn("rank", rank)
             .where(F.col("rank") <= total - needed + 1)

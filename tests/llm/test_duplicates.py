@@ -66,3 +66,16 @@ def test_benchmark_items_in_documents(spark, documents):
     empty = benchmark.where(F.lit(False))
     assert decontamination.benchmark_matches(documents(*texts), empty).isEmpty()
     assert decontamination.benchmark_matches(documents("x").limit(0), benchmark).isEmpty()
+
+
+def test_items_cut_short_by_the_document(spark, documents):
+    pick = random.Random(4)
+    items = [[f"i{k}w{n}" for n in range(44)] for k in range(20)]
+    # Other items share the closing words, so the rarest shingles are the missing opening ones.
+    shared = pick.choices(WORDS, k=36)
+    items = [item[:8] + shared[:28] + item[36:] if k else item[:8] + shared for k, item in
+             enumerate(items)]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)],
+                                      "item_id bigint, text string")
+    found = decontamination.benchmark_matches(documents(" ".join(items[0][8:])), benchmark)
+    assert [(r.item_id, r.first_word, r.similarity) for r in found.collect()] == [(0, 0, 0.8)]
