@@ -6,10 +6,8 @@ A window of a document as long as the item, in words, is compared with the item:
    ``min_similarity`` needs most of an item's shingles; leaving out as many as may be missing,
    any one more is enough to anchor on, and the rarest are taken. So a phrase common to many
    items places no windows.
-2. Window and item get a SimHash of their words. An index on blocks of its bits, one more than
-   ``MAX_BITS``, is sure to find every fingerprint within ``MAX_BITS`` of the item's.
-3. The exact similarity decides: shingles weighted by how often they occur, shared weight over
-   joint weight.
+2. The exact similarity decides every window: shingles weighted by how often they occur, shared
+   weight over joint weight.
 
 Case, punctuation and white space don't count. Everything is built from Spark's own functions.
 
@@ -28,10 +26,6 @@ from pyspark.sql.window import Window
 
 from strata.llm.common import broadcast_checked, read_documents, stored
 
-#: Fingerprint bits in which a window may differ from its item. Texts that share four fifths of
-#: their shingles differ in about 9 of 64, and in more than 16 once in a hundred times or less.
-MAX_BITS = 16
-
 
 def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), "")
@@ -49,24 +43,6 @@ def _shingles(words: str, size: str) -> Column:
                   f"i -> concat_ws(' ', slice({words}, i, {size})))")
 
 
-def _simhash(words: str) -> Column:
-    """64 bits, each set if more than half of the words' hashes have it set."""
-    return F.expr(f"""
-        aggregate(array(transform({words}, w -> xxhash64(w))), 0L, (none, hashes) ->
-            aggregate(sequence(0, 63), 0L, (bits, b) -> bits | shiftleft(if(2 * aggregate(hashes,
-                0, (n, h) -> n + cast(shiftrightunsigned(h, b) & 1L as int)) > size(hashes),
-                1L, 0L), b)))""")
-
-
-def _blocks(fingerprint: str) -> Column:
-    """The index entries of a fingerprint: ``MAX_BITS + 1`` runs of bits, numbered."""
-    cuts = [64 * k // (MAX_BITS + 1) for k in range(MAX_BITS + 2)]
-    return F.array(*[F.struct(F.lit(k).alias("block"),
-                              F.shiftrightunsigned(fingerprint, start)
-                              .bitwiseAND(F.lit((1 << (end - start)) - 1)).alias("bits"))
-                     for k, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False))])
-
-
 def _anchors(items: DataFrame, min_similarity: float) -> DataFrame:
     """(shingle, item_id, n_words, place): the rarest shingles of each item, enough to meet."""
     sizes = [row.size for row in items.select("size").distinct().collect()]  # five at most
@@ -97,8 +73,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, shingle_words:
              .groupBy("words").agg(F.min("item_id").alias("item_id"))
              .withColumn("n_words", F.size("words"))
              .withColumn("size", F.least(F.lit(shingle_words), F.col("n_words"))))
-    items = stored(items.withColumn("fingerprint", _simhash("words"))
-                   .withColumn("shingles", _shingles("words", "size")), "items")
+    items = stored(items.withColumn("shingles", _shingles("words", "size")), "items")
     anchors = stored(_anchors(items, min_similarity), "anchors")
     texts = documents.select("doc_id", "text")
 
@@ -114,26 +89,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, shingle_words:
                      .agg(F.collect_list(F.struct("item_id", "first_word", "n_words"))
                           .alias("windows")), "windows")
 
-    placed = (texts.join(broadcast_checked(windows), "doc_id")
-              .select("doc_id", "windows", words.alias("words"))
-              .select("doc_id", F.explode(F.expr(
-                  "transform(windows, w -> struct(w.item_id, w.first_word, "
-                  "slice(words, w.first_word + 1, w.n_words) as words))")).alias("window"))
-              .select("doc_id", "window.*"))
-    placed = stored(placed.withColumn("fingerprint", _simhash("words")), "placed")
-
-    index = items.select("item_id", F.col("fingerprint").alias("item_fingerprint"),
-                         F.explode(_blocks("fingerprint")).alias("entry"))
-    looked_up = placed.select("doc_id", "item_id", "first_word", "words", "fingerprint",
-                              F.explode(_blocks("fingerprint")).alias("entry"))
-    differing = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
-    near = (looked_up.join(index, ["item_id", "entry"])
-            .where(F.bit_count(differing) <= MAX_BITS)
-            .select("doc_id", "item_id", "first_word", "words").distinct())
+    placed = stored(texts.join(broadcast_checked(windows), "doc_id")
+                    .select("doc_id", "windows", words.alias("words"))
+                    .select("doc_id", F.explode(F.expr(
+                        "transform(windows, w -> struct(w.item_id, w.first_word, "
+                        "slice(words, w.first_word + 1, w.n_words) as words))")).alias("window"))
+                    .select("doc_id", "window.*"), "placed")
 
     shared = F.expr("""aggregate(array_intersect(own, shingles), 0, (n, s) -> n + least(
         size(filter(own, x -> x = s)), size(filter(shingles, x -> x = s))))""")
-    return (near.join(items.select("item_id", "size", "shingles"), "item_id")
+    return (placed.join(items.select("item_id", "size", "shingles"), "item_id")
             .where(F.size("words") >= F.col("size"))
             .withColumn("own", _shingles("words", "size")).withColumn("shared", shared)
             .withColumn("similarity", F.col("shared") / (F.size("own") + F.size("shingles")

@@ -79,3 +79,13 @@ def test_items_cut_short_by_the_document(spark, documents):
                                       "item_id bigint, text string")
     found = decontamination.benchmark_matches(documents(" ".join(items[0][8:])), benchmark)
     assert [(r.item_id, r.first_word, r.similarity) for r in found.collect()] == [(0, 0, 0.8)]
+
+
+def test_items_with_changed_last_words(spark, documents):
+    # Few words differ, yet a fingerprint of all words would differ in many bits.
+    pick = random.Random(466)
+    item = [f"w{pick.randrange(400)}" for _ in range(pick.choice([31, 40, 49]))]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = decontamination.benchmark_matches(
+        documents(" ".join([*item[:-3], "x0", "x1", "x2"])), benchmark).collect()
+    assert [(r.item_id, r.first_word, r.similarity) for r in found] == [(1, 0, 0.8)]
