@@ -1,5 +1,6 @@
 """Token store and packing: exact round trips and a brute-force check of the boundaries."""
 
+import base64
 import itertools
 import os
 import random
@@ -91,3 +92,16 @@ def test_rules_on_words_and_compression(documents):
     assert (rows[3].n_words, rows[3].word_chars, rows[3].n_dup_lines,
             rows[3].n_repeat_words) == (9, 9, 2, 9)
     assert rows[4].n_symbols == 100 and rows[4].base_failed and not rows[6].kept
+
+
+def test_encoded_text_is_no_prose(documents):
+    pick = random.Random(5)
+    # Made up for the test: random bytes in base64, and prose of random words.
+    code = base64.b64encode(pick.randbytes(18_000)).decode()
+    lines = "\n".join(code[i:i + 60] for i in range(0, len(code), 60))
+    known = ["".join(pick.choices("etaoinshrdlu", k=pick.randint(2, 9))) for _ in range(2_000)]
+    prose = " ".join(pick.choices(known, k=2_000))
+    texts = [lines[:6_100], prose[:12_000] + "\n" + lines[:18_000], prose[:12_000], prose[:3_000]]
+    rows = [r.r for r in documents(*texts).orderBy("doc_id").select(
+        compression_bands.compression_rules(F.col("text")).alias("r")).collect()]
+    assert [(r.base_failed, r.kept) for r in rows] == [(False, False)] * 2 + [(False, True)] * 2
