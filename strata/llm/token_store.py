@@ -10,8 +10,8 @@ The chunks are rows of Parquet files, so Spark writes and commits them on any st
 lost executors, and finds the chunk of a document from the file statistics. Their order is that
 of ``doc_id``; ``chunk_starts`` gives the tokens before each chunk.
 
-Defined results: null and empty texts hold just the end token; repeated ids are kept, in an
-order that doesn't change between writes of equal rows; an empty table gives an empty store.
+Defined results: null and empty texts hold just the end token; rows without an id come first;
+repeated ids are kept, in an order that doesn't change between writes of equal rows; an empty table gives an empty store.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -42,6 +42,9 @@ CHUNK_TOKENS = 1 << 17
 DOCS_PER_FILE = 20_000
 CHUNK_SCHEMA = ("part int, chunk int, n_tokens bigint, doc_ids array<bigint>, "
                 "doc_tokens array<bigint>, block_starts binary, blocks binary")
+CHUNKS = pa.schema({"part": pa.int32(), "chunk": pa.int32(), "n_tokens": pa.int64(),
+                    "doc_ids": pa.list_(pa.int64()), "doc_tokens": pa.list_(pa.int64()),
+                    "block_starts": pa.binary(), "blocks": pa.binary()})
 
 
 def _holding(width: int) -> np.dtype:
@@ -128,22 +131,23 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_file: str,
     ordered = (documents.select("doc_id", "text").repartitionByRange(n_files, "doc_id")
                .sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id()))
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, end = token_ids(tokenizer_file), np.array([end_token], "<u4").tobytes()
-        held: list[tuple[int, bytes]] = []
+        held: list[tuple[int | None, bytes]] = []
         size = number = part = 0
 
-        def chunk() -> pd.DataFrame:
+        def chunk() -> pa.RecordBatch:
             starts, blocks = encode_blocks(np.frombuffer(b"".join(ids for _, ids in held), "<u4"))
-            return pd.DataFrame({
-                "part": [part], "chunk": [number], "n_tokens": [size],
-                "doc_ids": [[doc_id for doc_id, _ in held]],
-                "doc_tokens": [[len(ids) // 4 for _, ids in held]],
-                "block_starts": [starts], "blocks": [blocks]})
+            return pa.RecordBatch.from_pylist([{
+                "part": part, "chunk": number, "n_tokens": size,
+                "doc_ids": [doc_id for doc_id, _ in held],
+                "doc_tokens": [len(ids) // 4 for _, ids in held],
+                "block_starts": starts, "blocks": blocks}], CHUNKS)
 
         for rows in batches:
-            for part, doc_id, text in zip(rows["part"], rows["doc_id"], rows["text"]):
-                held.append((doc_id, ids_of(text) + end))
+            for part, doc_id, text in zip(*(rows[name].to_pylist()
+                                            for name in ("part", "doc_id")), rows["text"]):
+                held.append((doc_id, ids_of(text.as_py()) + end))
                 size += len(held[-1][1]) // 4
                 if size >= CHUNK_TOKENS:
                     yield chunk()
@@ -151,7 +155,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_file: str,
         if held:
             yield chunk()
 
-    ordered.mapInPandas(encode, CHUNK_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(encode, CHUNK_SCHEMA).write.parquet(path)
 
 
 def chunk_starts(store: DataFrame) -> DataFrame:
@@ -174,18 +178,22 @@ def read_documents_of(store: DataFrame) -> DataFrame:
     ``offset`` counts the tokens before it within its chunk; ``ids`` holds little-endian unsigned
     32-bit integers.
     """
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for row in rows.itertuples(index=False):
-                ids = decode_range(row.block_starts, row.blocks, 0, int(row.n_tokens))
-                ends = np.cumsum(row.doc_tokens)
-                yield pd.DataFrame({
-                    "part": row.part, "chunk": row.chunk, "doc_id": row.doc_ids,
-                    "offset": ends - row.doc_tokens,
+            for i in range(rows.num_rows):
+                chunk = {name: rows[name][i] for name in rows.schema.names}
+                ids = decode_range(chunk["block_starts"].as_py(), chunk["blocks"].as_py(), 0,
+                                   chunk["n_tokens"].as_py())
+                doc_tokens = np.asarray(chunk["doc_tokens"].values)
+                ends = np.cumsum(doc_tokens)
+                n = len(ends)
+                yield pa.record_batch({
+                    "part": pa.repeat(chunk["part"], n), "chunk": pa.repeat(chunk["chunk"], n),
+                    "doc_id": chunk["doc_ids"].values, "offset": ends - doc_tokens,
                     "ids": [x.tobytes() for x in np.split(ids, ends[:-1])]})
 
-    return store.mapInPandas(decode, "part int, chunk int, doc_id bigint, offset bigint, "
-                                     "ids binary")
+    return store.mapInArrow(decode, "part int, chunk int, doc_id bigint, offset bigint, "
+                                    "ids binary")
 
 
 def stored_token_ids(spark: SparkSession, tables_dir: str,

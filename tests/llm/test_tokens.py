@@ -4,13 +4,14 @@ import base64
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm import compression_bands, length_buckets, token_store
+from strata.llm import compression_bands, length_buckets, token_ids, token_store
 from strata.llm.token_ids import TokenIds
 
 TEXTS = ["Plain words, with stops. And more", None, "", " ", "two  blanks", "it's  x", "a\n b",
@@ -54,6 +55,33 @@ def test_store_keeps_every_document(spark, documents, tokenizer_file, tmp_path):
     assert token_store.read_documents_of(empty).isEmpty()
 
 
+def test_starts_and_checksums_equal_the_tokenizers(spark, documents, tokenizer_file, tmp_path):
+    # Ids beyond 2**53 don't fit into floating-point numbers, which a null id could turn them into.
+    ids = [None, *(2**60 + 2 * i + 1 for i in range(len(TEXTS) - 1))]
+    docs = spark.createDataFrame(list(zip(ids, TEXTS)), "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = token_store.stored_token_ids(spark, str(tmp_path), tokenizer_file).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    start, expected = 0, []
+    for doc_id, text in zip(ids, TEXTS):
+        tokens = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        expected.append((doc_id, start, len(tokens),
+                         zlib.crc32(b"".join(t.to_bytes(4, "little") for t in tokens))))
+        start += len(tokens)
+    assert {tuple(row) for row in found} == set(expected)
+
+
+def test_texts_of_many_different_words(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_ids, "MAX_KNOWN", 50)
+    tokenizer, ids_of, pick = Tokenizer.from_file(tokenizer_file), TokenIds(tokenizer_file), random.Random(3)
+    for _ in range(60):
+        text = " ".join(f"{''.join(pick.choices('abü', k=3))}{pick.choice(['', '.', '!?', chr(10) + 'b'])}"
+                        for _ in range(40))
+        assert np.frombuffer(ids_of(text), "<u4").tolist() == tokenizer.encode(
+            text, add_special_tokens=False).ids
+
+
 def test_boundaries_pad_least():
     counts = np.array([0, 5, 0, 9, 1, 0, 2, 8, 0, 3])
     lengths = np.flatnonzero(counts)
