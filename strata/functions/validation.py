@@ -8,7 +8,8 @@ Three outcomes exist for each validated field:
 
 Dates are valid only when the text matches the pattern exactly, digit for digit, and names a
 real calendar day (``31/02/2017`` is invalid). Amounts are valid when, with edge spaces removed,
-they are a plain decimal number with optional sign, fraction and exponent.
+they are a plain decimal number with optional sign, fraction and exponent that the amount's type
+can hold; ``1e20`` is beyond ``decimal(18,4)`` and so invalid.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 DATE_PATTERN = "dd/MM/yyyy"
 AMOUNT_TYPE = "decimal(18,4)"
 # A plain decimal number: optional sign, digits with optional fraction, optional exponent.
-AMOUNT_REGEX = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+AMOUNT_REGEX = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # The validated fields of an order line, in the order failures are reported.
 DATE_FIELDS = ("order_date", "ship_date")
 AMOUNT_FIELDS = ("sales",)
@@ -41,7 +42,7 @@ def strict_pattern_regex(pattern: str) -> str:
     for run in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]", pattern):
         text = run.group(0)
         parts.append(f"[0-9]{{{len(text)}}}" if text[0].isalpha() else re.escape(text))
-    return "^" + "".join(parts) + "$"
+    return "^" + "".join(parts) + r"\z"
 
 
 def is_missing(c: str | Column) -> Column:
@@ -62,6 +63,32 @@ def parse_amount(c: str | Column, amount_type: str = AMOUNT_TYPE) -> Column:
     return F.when(t.rlike(AMOUNT_REGEX), t.try_cast(amount_type))
 
 
+def fits(c: str | Column, type_name: str) -> Column:
+    """True if a text is missing, or a plain decimal number that ``type_name`` holds exactly.
+
+    ``type_name`` is a whole-number or decimal type. Nothing is rounded: ``12.50`` fits
+    ``decimal(4,1)``, ``12.55`` doesn't. Never null.
+    """
+    scale = re.search(r",\s*(\d+)\)$", type_name)
+    t = F.trim(_col(c))
+    digits = F.regexp_replace(F.regexp_extract(t, r"^[+-]?([0-9.]+)", 1), r"\.", "")
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    fraction = F.length(F.regexp_extract(t, r"\.([0-9]+)", 1))
+    exponent = F.coalesce(F.nullif(F.regexp_extract(t, "[eE](.*)", 1), F.lit(""))
+                          .try_cast("bigint"), F.lit(0))
+    decimals = fraction - (F.length(digits) - significant) - exponent
+    exact = (significant == 0) | (decimals <= int(scale[1] if scale else 0))
+    return is_missing(c) | (t.rlike(AMOUNT_REGEX) & exact
+                            & as_number(c, type_name).isNotNull())
+
+
+def as_number(c: str | Column, type_name: str) -> Column:
+    """The number in a text that fits ``type_name``, else null or a rounded one."""
+    t = F.trim(_col(c))
+    wide = t.try_cast("decimal(38,0)") if "decimal" not in type_name else t
+    return wide.try_cast(type_name)
+
+
 def date_status(c: str | Column, pattern: str = DATE_PATTERN) -> Column:
     """'missing', 'valid' or 'invalid' for a date text."""
     return (F.when(is_missing(c), F.lit("missing"))

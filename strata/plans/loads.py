@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.functions import validation as V
 from strata.functions.calendar import date_partition_columns
@@ -18,12 +19,13 @@ from strata.functions.keys import content_key
 from strata.operators import marts as M
 from strata.operators.content import as_content, business_columns
 from strata.operators.quality import bad_contents, valid_lines
-from strata.operators.schema import evolved_schema, normalized_header
+from strata.operators.schema import evolved_schema, normalized_header, schema_changes
 from strata.operators.silver import silver_rows
 from strata.plans import sql_common as S
 from strata.plans.quality import SILVER_ORDER
 from strata.sinks import meta
 from strata.sinks.incremental import append_new, conform
+from strata.sinks.rewrite import MAX_ROWS_PER_FILE, Rewrites, compact, partition_files
 from strata.sinks.workspace import new_workspace
 from strata.sinks.writers import ORDER_DAY_PARTITIONS, write_partitioned
 from strata.sources.tables import read_pinned, read_table
@@ -73,11 +75,8 @@ def partitioned_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _day_counts(read_pinned(spark, path, contents.schema))
 
 
-def partitioned_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each run appends its own distinct contents to a day-partitioned table; rows per partition.
-
-    Stored files are never rewritten; nothing checks what is already stored.
-    """
+def _appended_runs(spark: SparkSession, tables_dir: str) -> tuple[str, StructType]:
+    """Append each run's distinct contents to a new day-partitioned table: its path and schema."""
     path = new_workspace(spark, "append")
     lines, files = _inputs(spark, tables_dir)
     by_run = run_files(files)
@@ -86,7 +85,24 @@ def partitioned_append(spark: SparkSession, tables_dir: str) -> DataFrame:
         batch = with_day_partitions(as_content(lines_of_run(lines, by_run, run)).distinct())
         schema = batch.schema
         write_partitioned(batch, path, "append", PARTS)
-    return _day_counts(read_pinned(spark, path, schema))
+    return path, schema
+
+
+def partitioned_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run appends its own distinct contents to a day-partitioned table; rows per partition.
+
+    Stored files are never rewritten; nothing checks what is already stored.
+    """
+    return _day_counts(read_pinned(spark, *_appended_runs(spark, tables_dir)))
+
+
+def compact_order_days(spark: SparkSession, tables_dir: str,
+                       max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
+    """Merge the small files that monthly appends left; rows and files per partition afterwards."""
+    path, schema = _appended_runs(spark, tables_dir)
+    compact(Rewrites(spark, new_workspace(spark, "rewrites")), path, schema, PARTS,
+            max_rows_per_file)
+    return partition_files(read_pinned(spark, path, schema), PARTS).drop("fullest")
 
 
 def quarantine_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +136,7 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_pinned(spark, path, stored)
 
 
-def _columns_by_run(files: DataFrame) -> dict[int, set[str]]:
+def columns_by_run(files: DataFrame) -> dict[int, set[str]]:
     """Normalised column names of each run's files (one pass over the file listing)."""
     names = (files.where(F.col("header").isNotNull())
              .select("batch_id", F.explode(normalized_header()).alias("c")).distinct().collect())
@@ -133,6 +149,7 @@ def _columns_by_run(files: DataFrame) -> dict[int, set[str]]:
 def schema_evolving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs append their distinct contents with only their own columns; the stored schema
     grows as columns appear (Discount from a later run on) and is recorded on each write.
+    Before that, the run's added columns are noted in a table of changes.
 
     Reading back under the recorded schema gives null for columns a run did not have.
     """
@@ -141,7 +158,7 @@ def schema_evolving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, files = _inputs(spark, tables_dir)
     order = business_columns(lines)
     by_run = run_files(files)
-    columns = _columns_by_run(files)
+    columns = columns_by_run(files)
     for run in sorted(by_run):
         have = columns.get(run, set())
         cols = [c for c in order if c in have]
@@ -150,6 +167,8 @@ def schema_evolving_append(spark: SparkSession, tables_dir: str) -> DataFrame:
         batch = (as_content(lines_of_run(lines, by_run, run)).select(*cols).distinct()
                  .withColumn("run_id", F.lit(run).cast("bigint")))
         stored = meta.recorded_schema(spark, log, "table")
+        meta.record_changes(spark, f"{root}/_changes", "table", run,
+                            schema_changes(stored, batch.schema))
         schema = evolved_schema(stored, batch.schema)
         meta.record_schema(spark, log, "table", run, schema)
         write_partitioned(conform(batch, schema), path, "append", ("run_id",))
@@ -230,6 +249,7 @@ PARTITIONED_OVERWRITE_SQL = (
 PARTITIONED_APPEND_SQL = (
     "SELECT " + _DAY_SQL.format(d=S.date_of("order_date")) + ", count(*) AS rows "
     f"FROM ({_RUN_CONTENTS_SQL}) d GROUP BY 1, 2, 3")
+COMPACT_ORDER_DAYS_SQL = f"SELECT *, CAST(1 AS BIGINT) AS files FROM ({PARTITIONED_APPEND_SQL}) p"
 QUARANTINE_WRITE_SQL = (
     "SELECT *, " + _DAY_SQL.format(d=S.date_of("order_date"))
     + f" FROM ({S.VALIDATE_BAD}) q")
