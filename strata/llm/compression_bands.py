@@ -34,8 +34,8 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 RULES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-         "n_repeat_words bigint, ratio double, odd_chunks double, base_failed boolean, "
-         "kept boolean")
+         "n_repeat_words bigint, base_failed boolean, kept boolean, ratio double, "
+         "odd_chunks double")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -76,8 +76,8 @@ def text_rules(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
            if len(chunks) > 1 else float(not within_band(len(raw), whole)))
     kept = not base_failed and within_band(len(raw), whole) and odd <= MAX_ODD_CHUNKS
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), n_repeat, whole / max(1, len(raw)), odd, base_failed,
-            kept)
+            len(lines) - len(set(lines)), n_repeat, base_failed, kept, whole / max(1, len(raw)),
+            odd)
 
 
 def compression_rules(text: Column) -> Column:

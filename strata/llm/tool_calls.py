@@ -2,7 +2,9 @@
 
 Calls and results meet in a hash join on conversation and call id. A call may use the results of
 others; its ``level`` is one more than the greatest level among those, so ordering a conversation
-by level is a topological order. Arguments are checked against the tool's JSON schema. The message
+by level is a topological order. Only the ids of calls that wait for others are ordered, all those
+of a conversation at once; conversations with very many of them are settled level by level, spread
+over all machines. Arguments are checked against the tool's JSON schema. The message
 has sorted keys, no blanks and plain numbers, so equal calls give equal bytes.
 
 Ids may be used again within a conversation. An id then means the last call that has it up to the
@@ -11,13 +13,16 @@ turn where it is mentioned, or the first one if there is none before.
 Defined results: only calls or results that are equal in all columns become one, and ``copies``
 counts them; different ones of one id and turn are paired in order; a call without result, a
 result without call, and calls that wait for each other are kept and marked in ``status``; a
-needed id that no call has doesn't hold a call back. Rows with a null in their id link to nothing.
+needed id that no call has doesn't hold a call back; half of a surrogate pair, as cut off output
+leaves it, is written as its escape. Rows with a null in their id link to nothing.
 Empty tables give no row.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,14 +35,17 @@ from strata.llm.common import stored
 TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None),
          "integer": int, "number": (int, float)}
 KEY = ["conv_id", "call_id"]
+#: Waiting calls of a conversation up to which they are ordered in one task.
+LARGE = 100_000
 
 
 def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
     """What of ``value`` breaks ``schema``; knows the keywords that tool schemas use."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind])
-                 or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{path}: not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, TYPES[kind]) and not (
+            isinstance(value, bool) and kind in ("integer", "number")) for kind in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
     errors = []
     if "enum" in schema and value not in schema["enum"]:
         errors.append(f"{path}: not an allowed value")
@@ -68,9 +76,14 @@ def _plain(value: object) -> object:
     return [_plain(item) for item in value] if isinstance(value, list) else value
 
 
+def _escaped(text: str) -> str:
+    """Halves of surrogate pairs as JSON escapes, as they can't be encoded."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical_json(value: object) -> str:
-    return json.dumps(_plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False,
-                      allow_nan=False)
+    return _escaped(json.dumps(_plain(value), sort_keys=True, separators=(",", ":"),
+                               ensure_ascii=False, allow_nan=False))
 
 
 def checked_message(call_id: str | None, name: str | None, arguments: str | None,
@@ -90,7 +103,7 @@ def checked_message(call_id: str | None, name: str | None, arguments: str | None
         errors = ["$: not JSON"]
         message = canonical_json({"arguments": arguments, "id": call_id, "name": name,
                                   "result": result})
-    return errors, message
+    return list(map(_escaped, errors)), message
 
 
 def _different(rows: DataFrame, columns: list[str], copies: str) -> DataFrame:
@@ -129,7 +142,7 @@ def call_levels(calls: DataFrame) -> DataFrame:
     """(row, level) of calls that wait for others; a null level marks a circle.
 
     ``calls`` has a unique ``row`` and ``needs``, the ids whose results each one uses. The others
-    have level 0. Every round settles one level and keeps only what still waits.
+    have level 0.
     """
     uses = (calls.withColumn("own", F.struct(*KEY, "turn"))
             .withColumn("needed", F.explode(F.array_distinct("needs")))
@@ -140,6 +153,46 @@ def call_levels(calls: DataFrame) -> DataFrame:
                     .alias("order")))
     waits = stored(_meant(uses, calls).where("asked is not null").select(
         "row", "own", F.struct(*KEY, F.col("asked.turn").alias("turn")).alias("needed")), "waits")
+    large = stored(waits.groupBy("own.conv_id").count().where(F.col("count") > LARGE), "large")
+    settled = (waits.withColumn("conv_id", F.col("own.conv_id")).join(large, "conv_id", "left_anti")
+               .select("conv_id", "row", *[F.to_json(F.struct(f"{x}.*"), {"ignoreNullFields": "false"})
+                                           .alias(x) for x in ("own", "needed")])
+               .groupBy("conv_id").applyInPandas(_settled, "row bigint, level int"))
+    if large.isEmpty():
+        return settled
+    return settled.union(_levels_in_rounds(waits.join(
+        large.select("conv_id"), F.col("own.conv_id") == F.col("conv_id"), "left_semi")))
+
+
+def _settled(waits: pd.DataFrame) -> pd.DataFrame:
+    """(row, level) for one conversation, whose rows' ids are ``own`` and wait for ``needed``."""
+    rows_of, users, open_needs = defaultdict(set), defaultdict(set), defaultdict(int)
+    for row, own in zip(waits["row"], waits["own"]):
+        rows_of[own].add(row)
+    own_of = dict(zip(waits["row"], waits["own"]))
+    for row, needed in set(zip(waits["row"], waits["needed"])):
+        if needed in rows_of:
+            users[needed].add(row)
+            open_needs[row] += 1
+    levels = {row: None for row in own_of}
+    ready, level = [row for row in own_of if not open_needs[row]], 0
+    while ready:
+        level += 1
+        freed = []
+        for row in ready:
+            levels[row] = level
+            rows_of[own_of[row]].discard(row)
+            if not rows_of[own_of[row]]:
+                for user in users[own_of[row]]:
+                    open_needs[user] -= 1
+                    if not open_needs[user]:
+                        freed.append(user)
+        ready = freed
+    return pd.DataFrame({"row": list(levels), "level": pd.array(list(levels.values()), "Int32")})
+
+
+def _levels_in_rounds(waits: DataFrame) -> DataFrame:
+    """The same for conversations of any size: every round settles one level of all of them."""
     levels = waits.select("row").limit(0).withColumn("level", F.lit(0))
     level, left = 0, waits.count()
     while left:

@@ -1,7 +1,11 @@
 """Archive fixity and tool calls; archives, conversations and tools are made up for the tests."""
 
 import json
+import random
 
+import pytest
+
+from strata.llm import tool_calls
 from strata.llm.archive_fixity import damaged_records
 from strata.llm.tool_calls import link_tool_calls
 
@@ -80,3 +84,41 @@ def test_ids_used_again_keep_every_call_and_result(spark):
         (4, "r4", 3, "linked", 3), (None, "r5", 0, "no call", 1), (5, None, 2, "no result", 1),
         (6, None, 3, "no result", 1), (7, None, 0, "no result", 1),
         (None, "r6", 0, "no call", 1), (8, "r8", 0, "linked", 2)], key=str)
+
+
+CALLS = ("conv_id bigint, call_id string, turn bigint, name string, arguments string, "
+         "needs array<string>")
+
+
+@pytest.mark.parametrize("large", [100_000, 0])
+def test_levels_equal_following_every_need(spark, monkeypatch, large):
+    monkeypatch.setattr(tool_calls, "LARGE", large)
+    pick = random.Random(6)
+    needs = {(c, i): sorted({pick.randrange(12) for _ in range(pick.choice([0, 1, 2]))
+                             if pick.random() < 0.9} - {i}) for c in range(8) for i in range(12)}
+
+    def level(call, seen=()):
+        if call in seen:
+            return None
+        below = [level((call[0], i), (*seen, call)) for i in needs[call]]
+        return None if None in below else max(below, default=-1) + 1
+
+    # Every id is used once, so needs mean that call wherever it stands.
+    calls = spark.createDataFrame([(c, str(i), i, "f", "{}", list(map(str, n)))
+                                   for (c, i), n in needs.items()], CALLS)
+    results = spark.createDataFrame([], "conv_id bigint, call_id string, turn bigint, content string")
+    found = link_tool_calls(calls, results, {"f": {}}).collect()
+    assert {(r.conv_id, int(r.call_id)): r.level for r in found} == {c: level(c) for c in needs}
+
+
+def test_long_chains_and_untidy_arguments(spark):
+    schema = {"properties": {"q": {"type": ["string", "null"]}}}
+    chain = [(1, f"c{i}", i, "f", '{"q": null}', [f"c{i - 1}"]) for i in range(300)]
+    # Made up: half of a surrogate pair, as output that was cut off has it.
+    untidy = [(2, "a", 1, "f", r'{"q": "x\ud83d"}', []), (2, "b", 2, "f", r'{"q": 5, "\udc00": 1}', [])]
+    results = spark.createDataFrame([], "conv_id bigint, call_id string, turn bigint, content string")
+    rows = {(r.conv_id, r.call_id): r for r in link_tool_calls(
+        spark.createDataFrame(chain + untidy, CALLS), results, {"f": schema}).collect()}
+    assert all(rows[1, f"c{i}"].level == i and not rows[1, f"c{i}"].errors for i in range(300))
+    assert json.loads(rows[2, "a"].message)["arguments"] == {"q": "x\ud83d"}
+    assert rows[2, "b"].errors == ["$.q: not of type string or null"]
