@@ -6,7 +6,8 @@ the next node up, whose hash covers its children's hashes in order. Replicas wit
 equal. Where roots differ, only the children of differing nodes are compared, level by level,
 down to the records. As ranges follow byte offsets, a lost record changes its own branch alone.
 
-Defined results: null content is hashed as a value of its own; a record stored twice at one
+Defined results: null content is hashed as a value of its own; a null archive is one, too, and
+records without an offset form a branch of their own in their archive; a record stored twice at one
 offset differs from the same record stored once; an archive that one replica lacks has all its
 records reported; empty replicas are equal. Columns other than the three used are never read.
 """
@@ -23,8 +24,13 @@ FANOUT = 16
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """(archive, offset, hash) from (archive, offset, content), one row per offset."""
-    hashed = records.select("archive", "offset",
+    """(archive, offset, hash) from (archive, offset, content), one row per offset.
+
+    The archive is put in a struct, as nulls in one are equal in joins. A null offset becomes -1,
+    which stays apart from all others on every level.
+    """
+    hashed = records.select(F.struct("archive").alias("archive"),
+                            F.coalesce("offset", F.lit(-1)).alias("offset"),
                             F.coalesce(F.sha2("content", 256), F.lit("none")).alias("hash"))
     # Sums over the digits of all hashes cover every copy in any order, so a hot offset needs no
     # list. Each part of 15 hexadecimal digits fits a bigint.
@@ -81,6 +87,7 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
         found = _differing(*below)
     damage = (F.when(F.col("right_hash").isNull(), "missing")
               .when(F.col("left_hash").isNull(), "extra").otherwise("altered"))
-    return found.select("archive", F.col("node").alias("offset"), damage.alias("damage"),
+    return found.select("archive.archive", F.nullif("node", F.lit(-1)).alias("offset"),
+                        damage.alias("damage"),
                         F.col("left_hash").alias("original_hash"),
                         F.col("right_hash").alias("replica_hash"))

@@ -14,18 +14,19 @@ ARCHIVE = "archive string, offset bigint, content string, hash string, node int"
 
 def test_damage_is_located(spark):
     records = [(f"a{k}", i * 90_000, f"record {k} {i}", "x", 0) for k in range(3)
-               for i in range(80)] + [("a0", 10**9, None, "x", 0)]
-    replica = [r for r in records if r[:2] != ("a1", 180_000)]
+               for i in range(80)] + [("a0", 10**9, None, "x", 0),
+               (None, 5, "kept", "x", 0), (None, 7, "lost", "x", 0), ("a1", None, "old", "x", 0)]
+    replica = [r for r in records if r[:2] != ("a1", 180_000)][:-2]
     replica[5] = (*replica[5][:2], "damaged", "x", 0)
-    replica += [("a2", 17, "new", "x", 0), records[9]]
+    replica += [("a2", 17, "new", "x", 0), ("a1", None, "edited", "x", 0), records[9]]
     original = spark.createDataFrame(records, ARCHIVE)
     found = damaged_records(original, spark.createDataFrame(replica, ARCHIVE)).collect()
     assert {(r.archive, r.offset, r.damage) for r in found} == {
         ("a1", 180_000, "missing"), ("a0", 450_000, "altered"), ("a2", 17, "extra"),
-        ("a0", 810_000, "altered")}
+        ("a0", 810_000, "altered"), (None, 7, "missing"), ("a1", None, "altered")}
     assert damaged_records(original, original).isEmpty()
     assert damaged_records(original.limit(0), original.limit(0)).isEmpty()
-    assert damaged_records(original, original.where("archive <> 'a2'")).count() == 80
+    assert damaged_records(original, original.where("archive is distinct from 'a2'")).count() == 80
 
 
 def test_every_copy_at_an_offset_counts(spark):
