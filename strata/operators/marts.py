@@ -6,14 +6,14 @@ one month before 31 March is 28 (or 29) February.
 
 All per-customer work is aggregated in two partial-aggregating stages (customer x order, then
 customer), so an account holding a large share of all lines never funnels its raw lines through
-one task, and no window function partitions by customer.
+one task. Only the history of counts has a window by customer, over one row per day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import content_key
@@ -109,6 +109,51 @@ def customer_order_counts(rows: DataFrame, as_of=None, months=WINDOW_MONTHS) ->
         *counts, F.count("order_id").alias("qty_orders_all_time"))
 
 
+def window_exit(date: Column, months: int) -> Column:
+    """The first day on which ``date`` has left the trailing ``months`` window.
+
+    Its window starts on the day after ``date`` or, if the later month lacks that day of the month,
+    with the month after.
+    """
+    following = F.date_add(date, 1)
+    later = F.add_months(following, months)
+    return F.when(F.day(later) == F.day(following), later).otherwise(F.date_add(later, 1))
+
+
+def customer_activity(rows: DataFrame, months=WINDOW_MONTHS) -> DataFrame:
+    """Each customer's trailing order counts for every date, as one row per date of change.
+
+    An order enters the windows on its date and leaves each one when the date expires, so the
+    counts are running sums of entries less exits: one pass serves all dates. The changes of a
+    day are summed first, so the running sum of a customer sees at most one row per calendar day,
+    however many lines there are. Rows lacking customer, order or date don't count.
+    """
+    dates = (rows.select("customer_id", "order_id", "order_date").dropna()
+             .groupBy("customer_id", "order_id")
+             .agg(F.array_sort(F.collect_set("order_date")).alias("dates"))
+             .select("customer_id", "dates", F.posexplode("dates").alias("at", "entry"))
+             # Of several dates of an order, each counts until the next one takes over.
+             .withColumn("next_entry", F.get("dates", F.col("at") + 1)))
+    counts = [f"qty_orders_last_{m}m" for m in months]
+
+    def change(day: Column, **by: Column | int) -> Column:
+        return F.struct(day.alias("valid_from"), *[
+            F.lit(by.get(c, 0)).alias(c) for c in (*counts, "qty_orders_to_date")])
+
+    first = F.when(F.col("at") == 0, 1).otherwise(0)
+    entry = change(F.col("entry"), **dict.fromkeys(counts, 1), qty_orders_to_date=first)
+    exits = [change(F.least(window_exit(F.col("entry"), m), F.col("next_entry")), **{c: -1})
+             for m, c in zip(months, counts)]
+    counts.append("qty_orders_to_date")
+    changes = (dates.select("customer_id", F.inline(F.array(entry, *exits)))
+               .groupBy("customer_id", "valid_from").agg(*[F.sum(c).alias(c) for c in counts])
+               .where(" OR ".join(f"{c} <> 0" for c in counts)))
+    so_far = Window.partitionBy("customer_id").orderBy("valid_from").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return changes.select("customer_id", "valid_from",
+                          *[F.sum(c).over(so_far).alias(c) for c in counts])
+
+
 def customer_daily_metrics(sales: DataFrame, customers: DataFrame, as_of=None,
                            months=WINDOW_MONTHS) -> DataFrame:
     """Sales-row counts per customer, city and order day inside each trailing window.

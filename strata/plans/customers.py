@@ -186,3 +186,34 @@ CUSTOMER_CHURN_FLAGS_SQL = (
     "WHERE customer_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL "
     "GROUP BY customer_id, a.as_of HAVING qty_orders_last_12m > 0 "
     "AND max(order_date) < CAST(a.as_of - INTERVAL 6 MONTH AS DATE)")
+
+
+def customer_activity_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing and all-time order counts of each customer on every date, past ones included.
+
+    A customer's latest row up to a date holds the counts of that date, so reports of any day can
+    be made again without a scan of the order lines.
+    """
+    return M.customer_activity(_mart_lines(spark, tables_dir))
+
+
+# Every customer's counts on every day, of which the days with a change remain.
+_COUNTS = [f"qty_orders_last_{m}m" for m in M.WINDOW_MONTHS]
+CUSTOMER_ACTIVITY_OVER_TIME_SQL = (
+    f"WITH o AS (SELECT DISTINCT customer_id, order_id, order_date FROM ({S.MART_LINES}) m WHERE "
+    "customer_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL), "
+    "d AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date) + INTERVAL 13 MONTH, "
+    "INTERVAL 1 DAY)) AS DATE) AS day FROM o), "
+    "w AS (SELECT customer_id, day, " + ", ".join(
+        f"count(DISTINCT order_id) FILTER (WHERE {S.in_window('order_date', 'day', m)}) AS {c}"
+        for m, c in zip(M.WINDOW_MONTHS, _COUNTS))
+    + f" FROM o JOIN d ON {S.in_window('order_date', 'day', max(M.WINDOW_MONTHS))} GROUP BY ALL), "
+    "f AS (SELECT customer_id, day, count(*) AS fresh FROM (SELECT customer_id, order_id, "
+    "min(order_date) AS day FROM o GROUP BY ALL) x GROUP BY ALL), "
+    "c AS (SELECT customer_id, day, " + ", ".join(f"coalesce({c}, 0) AS {c}" for c in _COUNTS)
+    + ", CAST(sum(coalesce(fresh, 0)) OVER (PARTITION BY customer_id ORDER BY day) AS BIGINT) "
+    "AS qty_orders_to_date FROM (SELECT DISTINCT customer_id FROM o) u CROSS JOIN d "
+    "LEFT JOIN w USING (customer_id, day) LEFT JOIN f USING (customer_id, day)) "
+    f"SELECT customer_id, day AS valid_from, {', '.join(_COUNTS)}, qty_orders_to_date FROM c QUALIFY "
+    + " OR ".join(f"{c} <> lag({c}, 1, 0) OVER (PARTITION BY customer_id ORDER BY day)"
+                  for c in (*_COUNTS, "qty_orders_to_date")))
