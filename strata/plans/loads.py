@@ -25,12 +25,14 @@ from strata.plans import sql_common as S
 from strata.plans.quality import SILVER_ORDER
 from strata.sinks import meta
 from strata.sinks.incremental import append_new, conform
+from strata.sinks.key_filters import append_filtered
 from strata.sinks.rewrite import MAX_ROWS_PER_FILE, Rewrites, compact, partition_files
 from strata.sinks.workspace import new_workspace
 from strata.sinks.writers import ORDER_DAY_PARTITIONS, write_partitioned
 from strata.sources.tables import read_pinned, read_table
 
 PARTS = ORDER_DAY_PARTITIONS
+MONTHS = PARTS[:2]
 
 
 def run_ids(files: DataFrame) -> list[int]:
@@ -117,23 +119,46 @@ def quarantine_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_pinned(spark, path, bad.schema).select(*bad.columns)
 
 
-def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the runs in order into a keyed table, appending only contents not stored yet.
+def _load_keyed_runs(spark: SparkSession, tables_dir: str, path: str, append) -> DataFrame:
+    """Load the runs in order with ``append(batch, schema, stored_schema)``; the table at the end.
 
-    The result carries ``first_run_id``, the run that first delivered each content.
+    Partitions are order months: a run's lines are of few months, so only those are compared.
     """
-    path = new_workspace(spark, "incremental")
     lines, files = _inputs(spark, tables_dir)
     by_run = run_files(files)
     stored = None
     for run in sorted(by_run):
         content = as_content(lines_of_run(lines, by_run, run)).distinct()
-        batch = content.withColumn("nk", content_key(content.columns)) \
-            .withColumn("first_run_id", F.lit(run).cast("bigint"))
+        batch = with_day_partitions(
+            content.withColumn("nk", content_key(content.columns))
+            .withColumn("first_run_id", F.lit(run).cast("bigint"))).drop("order_day")
         schema = batch.schema
-        if append_new(spark, batch, path, schema, stored, partition_by=()) or stored is None:
+        if append(batch, schema, stored) or stored is None:
             stored = schema
-    return read_pinned(spark, path, stored)
+    return read_pinned(spark, path, stored).drop(*MONTHS)
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the runs in order into a keyed table, appending only contents not stored yet.
+
+    The result carries ``first_run_id``, the run that first delivered each content.
+    """
+    path = new_workspace(spark, "incremental")
+    return _load_keyed_runs(
+        spark, tables_dir, path, lambda batch, schema, stored: append_new(
+            spark, batch, path, schema, stored, partition_by=MONTHS, prune=True))
+
+
+def keyed_load_with_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incremental load, reading stored keys only where a filter names a possible repeat.
+
+    Most lines of a run are new, which small Bloom filters tell without the stored keys.
+    """
+    root = new_workspace(spark, "filtered")
+    path = f"{root}/table"
+    return _load_keyed_runs(
+        spark, tables_dir, path, lambda batch, schema, stored: append_filtered(
+            spark, batch, path, f"{root}/_filters", schema, stored, MONTHS))
 
 
 def columns_by_run(files: DataFrame) -> dict[int, set[str]]:
@@ -190,7 +215,7 @@ def write_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     for run in sorted(by_run):
         batch = silver_rows(valid_lines(as_content(lines_of_run(lines, by_run, run))))
         schema = evolved_schema(stored, batch.schema)
-        rows = append_new(spark, batch, path, schema, stored, partition_by=())
+        rows = append_new(spark, batch, path, schema, stored, partition_by=MONTHS, prune=True)
         if rows:
             mode = "overwrite" if stored is None else "append"
             meta.append_audit(spark, audit, path, "silver", mode, schema, run, rows)

@@ -14,6 +14,7 @@ FAST = [
 ]
 PER_RUN = [
     (loads.incremental_load, loads.INCREMENTAL_LOAD_SQL),
+    (loads.keyed_load_with_filters, loads.INCREMENTAL_LOAD_SQL),
     (loads.schema_evolving_append, loads.SCHEMA_EVOLVING_APPEND_SQL),
     (loads.write_audit, loads.WRITE_AUDIT_SQL),
     (loads.partitioned_append, loads.PARTITIONED_APPEND_SQL),
