@@ -9,6 +9,9 @@ A window of a document as long as the item, in words, is compared with the item:
 2. The exact similarity decides every window: shingles weighted by how often they occur, shared
    weight over joint weight.
 
+Only windows that line up with an anchor are compared. A document that holds an item's parts in
+another order can be as similar in a window between them, and is then not found.
+
 Case, punctuation and white space don't count. Everything is built from Spark's own functions.
 
 Defined results: documents and items without a word match nothing; an item shorter than a shingle
