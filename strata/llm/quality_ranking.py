@@ -24,14 +24,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from strata.llm.common import fold_of, labelled_sample, read_documents, stored
+from strata.llm.common import fold_of, known_labels, placed, read_documents, stored
 
 #: Score from which a document counts as good.
 KEEP_FROM = 0.3
-#: Labelled documents the preferences come from, at most (about).
-MAX_LABELLED = 20_000
 #: Preferences each good document takes part in.
 PAIRS_EACH = 4
 
@@ -87,18 +84,17 @@ class QualityModel:
 def preference_pairs(signals: DataFrame, pairs_each: int = PAIRS_EACH) -> DataFrame:
     """(label, difference): signals of a good minus those of a poor document, or the reverse.
 
-    ``signals`` holds (doc_id, label, signals) of the bounded labelled sample. Every good
-    document meets ``pairs_each`` poor ones chosen by hash, so the pairs grow with the sample,
-    not with its square. Half of them are turned round, as a classifier needs both outcomes.
+    ``signals`` holds (doc_id, label, signals) of the labelled documents. Every good one meets
+    ``pairs_each`` poor ones chosen by hash, so the pairs grow with the documents, not with
+    their square. Half of them are turned round, as a classifier needs both outcomes.
     """
-    poor = (signals.where("label = 0")
-            .select(F.row_number().over(Window.orderBy("doc_id")).alias("place"),
-                    F.col("signals").alias("poor")))
+    poor = signals.where("label = 0")
     n_poor = max(1, poor.count())
+    poor = placed(poor, "doc_id", "signals").select("place", F.col("signals").alias("poor"))
     good = (signals.where("label > 0")
             .select("doc_id", "signals", F.explode(F.sequence(F.lit(1), F.lit(pairs_each)))
                     .alias("turn"))
-            .withColumn("place", 1 + F.pmod(F.xxhash64("doc_id", "turn"), F.lit(n_poor))))
+            .withColumn("place", F.pmod(F.xxhash64("doc_id", "turn"), F.lit(n_poor))))
     sign = F.when(F.pmod(F.xxhash64("turn", "doc_id"), F.lit(2)) == 0, 1.0).otherwise(-1.0)
     return (good.join(poor, "place").withColumn("sign", sign)
             .select((F.col("sign") > 0).cast("double").alias("label"),
@@ -107,25 +103,28 @@ def preference_pairs(signals: DataFrame, pairs_each: int = PAIRS_EACH) -> DataFr
                     .alias("difference")))
 
 
-def fit(documents: DataFrame, labels: DataFrame, usable: Column,
-        max_rows: int = MAX_LABELLED) -> QualityModel:
-    """Learn from a bounded sample of the labelled documents that meet ``usable``."""
+def fit(documents: DataFrame, labels: DataFrame, usable: Column) -> QualityModel:
+    """Learn from all labelled documents that meet ``usable``, a condition on ``doc_id``."""
     signals_of = F.pandas_udf(lambda texts: texts.map(text_signals), "array<double>")
-    sample = stored(labelled_sample(documents, labels, "quality", usable, max_rows)
-                    .select("doc_id", "label", signals_of("text").alias("signals")), "signals")
+    # Texts are measured before the join, so that only their few signals are moved.
+    measured = documents.where(usable).select("doc_id", signals_of("text").alias("signals"))
+    known = stored(measured.join(known_labels(labels, "quality", usable), "doc_id")
+                   .select("doc_id", "label", "signals"), "signals")
     kinds = {bool(row.good): row.n for row in
-             sample.groupBy((F.col("label") > 0).alias("good")).agg(F.count("*").alias("n"))
+             known.groupBy((F.col("label") > 0).alias("good")).agg(F.count("*").alias("n"))
              .collect()}
     if len(kinds) < 2:
         return QualityModel(np.zeros(len(SIGNALS)), 0.0)
-    pairs = preference_pairs(sample).select("label", array_to_vector("difference")
-                                            .alias("features"))
+    pairs = preference_pairs(known).select("label", array_to_vector("difference")
+                                           .alias("features"))
     ranking = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=50).fit(pairs)
     weights = ranking.coefficients.toArray()
-    scores = np.sort(np.array([row.signals for row in sample.select("signals").collect()])
-                     @ weights)
-    return QualityModel(weights, float(np.quantile(scores, (kinds[False] - 0.5)
-                                                   / (len(scores) - 1))))
+    raw = F.pandas_udf(lambda signals: pd.Series(np.stack(signals) @ weights), "double")
+    # The threshold lies halfway between the two scores where the share of poor ones ends.
+    border = (placed(known.select(raw("signals").alias("raw")), "raw")
+              .where(F.col("place").isin(kinds[False] - 1, kinds[False]))
+              .agg(F.avg("raw")).first())
+    return QualityModel(weights, float(border[0]))
 
 
 def score_texts(spark: SparkSession, model: QualityModel) -> Callable[[Column], Column]:

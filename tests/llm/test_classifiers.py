@@ -46,6 +46,19 @@ def test_quality_of_held_out_texts(spark, documents):
     assert all(0 <= s <= 1 for s in scores)
 
 
+def test_quality_learns_from_every_label(spark):
+    """One poor document among 40,000 good ones is enough to tell poor texts."""
+    ids = spark.range(40_000).withColumnRenamed("id", "doc_id")
+    is_poor = F.col("doc_id") == 7
+    docs = ids.select("doc_id", F.when(is_poor, "### $$$ " * 30).otherwise(
+        F.concat(F.lit(" ".join(PLAIN * 3) + " "), "doc_id")).alias("text"))
+    labels = ids.select("doc_id", F.when(is_poor, 0).otherwise(1).alias("quality"))
+    model = quality_ranking.fit(docs, labels, F.lit(True))
+    scores = docs.where("doc_id in (7, 8)").orderBy("doc_id").select(
+        quality_ranking.score_texts(spark, model)("text").alias("s")).collect()
+    assert scores[0].s < quality_ranking.KEEP_FROM <= scores[1].s
+
+
 def test_nothing_to_learn_from(spark, documents):
     docs, none = documents("some text", None), spark.createDataFrame(
         [], "doc_id bigint, toxic int, quality int")
