@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.keys import content_key, legacy_key
-from strata.operators.content import content_copies, distinct_contents
+from strata.operators.content import as_content, content_copies, distinct_contents
 from strata.plans import sql_common as S
 from strata.sources.tables import read_table
 
@@ -43,12 +43,15 @@ NATURAL_KEY_REFERENCE_ENCODING_SQL = (
 
 def key_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy keys shared by different contents, with the contents and lines behind them."""
-    copies = content_copies(read_table(spark, tables_dir, "order_lines"))
-    cols = [c for c in copies.columns if c != "copies"]
-    keyed = copies.select(legacy_key(cols).alias("nk"), "copies")
-    return (keyed.groupBy("nk").agg(F.count(F.lit(1)).alias("contents"),
-                                    F.sum("copies").alias("lines"))
-            .where(F.col("contents") >= 2))
+    lines = as_content(read_table(spark, tables_dir, "order_lines"))
+    # Digests stand for the contents, so no line is moved as a whole.
+    copies = (lines.select(F.unhex(legacy_key(lines.columns)).alias("key"),
+                           F.unhex(content_key(lines.columns)).alias("content"))
+              .groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies")))
+    return (copies.groupBy("key").agg(F.count(F.lit(1)).alias("contents"),
+                                      F.sum("copies").alias("lines"))
+            .where(F.col("contents") >= 2)
+            .select(F.lower(F.hex("key")).alias("nk"), "contents", "lines"))
 
 
 KEY_COLLISION_REPORT_SQL = (

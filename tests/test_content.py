@@ -34,7 +34,8 @@ def _widest_exchange(df) -> int:
 
 
 @pytest.mark.parametrize("job", [
-    keys.dedup_lines, keys.natural_key_reference_encoding, keys.natural_key], ids=lambda j: j.__name__)
+    keys.dedup_lines, keys.natural_key_reference_encoding, keys.natural_key,
+    keys.key_collision_report], ids=lambda j: j.__name__)
 def test_shuffles_are_narrow(spark, data_root, job):
     assert _widest_exchange(job(spark, tables(data_root, "odd"))) <= 10
 
