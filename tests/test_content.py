@@ -37,7 +37,7 @@ def _widest_exchange(df) -> int:
     keys.dedup_lines, keys.natural_key_reference_encoding, keys.natural_key,
     keys.key_collision_report, quality.silver_transform, quality.silver_transform_keep_invalid,
     sales.gold_sales_by_month, features.ship_speed_buckets, features.lead_time,
-    sales.monthly_sales_totals], ids=lambda j: j.__name__)
+    sales.monthly_sales_totals, sales.approx_sales_quantiles_by_mode], ids=lambda j: j.__name__)
 def test_shuffles_are_narrow(spark, data_root, job):
     assert _widest_exchange(job(spark, tables(data_root, "odd"))) <= 10
 
