@@ -208,7 +208,9 @@ def file_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = version_pairs(_files(spark, tables_dir))
     lines = as_content(read_table(spark, tables_dir, "order_lines"), keep=("file_id", "row_id"))
     cols = business_columns(lines, ("file_id", "row_id"))
-    rows = lines.distinct()
+    # Only files with another version can differ from it; the others' lines aren't moved.
+    versioned = pairs.select(F.explode(F.array("file_id", "previous_file_id")).alias("file_id"))
+    rows = lines.join(versioned, "file_id", "left_semi").distinct()
     new = rows.join(pairs, "file_id", "inner")
     old = rows.select(F.col("file_id").alias("previous_file_id"), "row_id",
                       *[F.col(c).alias(f"old_{c}") for c in cols])

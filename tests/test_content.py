@@ -41,3 +41,7 @@ def _widest_exchange(df) -> int:
 def test_shuffles_are_narrow(spark, data_root, job):
     assert _widest_exchange(job(spark, tables(data_root, "odd"))) <= 10
 
+
+def test_version_diff_moves_only_files_with_versions(spark, data_root):
+    plan = _plan(lineage.file_version_diff(spark, tables(data_root, "odd")))
+    assert "LeftSemi" in plan
