@@ -42,8 +42,6 @@ SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
 BITS = 16
 #: Log-likelihood lost at every change of language within a text.
 SWITCH_PENALTY = 12.0
-#: Documents learned from, for each language at most (about).
-MAX_PER_LANGUAGE = 2_000
 #: Share of a language's letters that a script needs to count as used by it.
 SCRIPT_SHARE = 0.01
 #: Scores (words times languages) held in memory at once, except for a single longer text.
@@ -156,18 +154,9 @@ class LanguageModel:
                 else ("und", 0.0, []) for k, row, found in zip(most, held, spans, strict=True)]
 
 
-def fit(documents: DataFrame, usable: Column,
-        per_language: int = MAX_PER_LANGUAGE) -> LanguageModel:
-    """Learn from documents of known ``lang`` that meet ``usable``, a bounded number of each."""
-    known = documents.select("text", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-                             .alias("pick")).where(usable & F.col("lang").isNotNull())
-    sizes = {row.lang: row.n for row in
-             known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
-        return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros((1, 0), bool))
-    languages = sorted(sizes)
-    share = F.create_map(*[F.lit(x) for lang in languages for x in
-                           (lang, int(1_000_000 * min(1.0, per_language / sizes[lang])))])
+def fit(documents: DataFrame, usable: Column) -> LanguageModel:
+    """Learn from all documents of known ``lang`` that meet ``usable``."""
+    known = documents.where(usable & F.col("lang").isNotNull()).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -181,9 +170,11 @@ def fit(documents: DataFrame, usable: Column,
                                                         -1 - np.arange(len(SCRIPTS)))})
 
     # Of the corpus only these counts, at most 2 ** BITS a language, reach the driver.
-    counts = (known.where(F.col("pick") < share[F.col("lang")]).select("lang", "text")
-              .mapInPandas(count, "lang string, n bigint, bucket int")
+    counts = (known.mapInPandas(count, "lang string, n bigint, bucket int")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+    languages = sorted(set(counts["lang"]))
+    if not languages:
+        return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros((1, 0), bool))
     table = np.zeros((1 << BITS, len(languages)))
     letters = np.zeros((len(SCRIPTS), len(languages)))
     column = counts["lang"].map(languages.index).to_numpy(dtype=int)

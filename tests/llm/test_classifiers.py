@@ -1,5 +1,6 @@
 """Toxicity, quality and language models on small made-up corpora with held-out documents."""
 
+import itertools
 import random
 
 from pyspark.sql import functions as F
@@ -100,3 +101,13 @@ def test_best_path_equals_brute_force():
                     - 1.5 * sum(a != b for a, b in itertools.pairwise(states)))
         best = max(map(value, itertools.product(range(3), repeat=end - start)))
         assert abs(value(path[start:end]) - best) < 1e-9
+
+
+def test_languages_are_learned_from_every_document(spark):
+    # Made-up words of three letters, one a document.
+    words = ["".join(w) for w in itertools.islice(itertools.product("abcdefghijklmnopqrs", repeat=3),
+                                                  4000)]
+    docs = spark.createDataFrame([(i, w, "xx") for i, w in enumerate(words)],
+                                 "doc_id bigint, text string, lang string")
+    learned = language_spans.fit(docs, F.lit(True)).table[:, 0]
+    assert (learned[language_spans.letter_trigrams(words)[0]] > learned.min()).all()
