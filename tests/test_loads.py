@@ -98,3 +98,19 @@ def test_concurrent_writes_restore_the_session(spark, tmp_path):
         counts = list(pool.map(lambda i: append_partitioned(df, str(tmp_path / f"t{i}")), range(3)))
     assert counts == [30, 30, 30]
     assert spark.conf.get(MIN_COALESCED_SIZE, None) == before
+
+
+def test_audited_writes_keep_no_features(spark, data_root, monkeypatch):
+    """A run's rows are kept and compared without the columns that follow from their values."""
+    kept, append, by_run = [], loads.append_new, loads.run_files
+
+    def spied(spark, batch, *args, **kwargs):
+        kept.append(set(batch.columns))
+        return append(spark, batch, *args, **kwargs)
+
+    monkeypatch.setattr(loads, "append_new", spied)
+    monkeypatch.setattr(loads, "run_files", lambda files: dict(sorted(by_run(files).items())[:2]))
+    written = loads.write_audit(spark, tables(data_root, "sf0.001")).collect()
+    assert [row.mode for row in written] == ["overwrite", "append"]
+    assert {row.columns_written for row in written} == {len(loads.SILVER_ORDER)}
+    assert len(kept) == 2 and all({"nk", "city_country"}.isdisjoint(columns) for columns in kept)
